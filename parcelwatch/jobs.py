@@ -94,6 +94,22 @@ def regional_volume_trend(spark, tables_dir, as_of=None, cfg: Config = DEFAULT_C
     return trend.regional_volume_trend(t.order_lines, _as_of(t, as_of), cfg)
 
 
+def region_month_matrix(spark, tables_dir, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Parcels per sub-region (rows) and month (columns) over the trend window.
+
+    The month list is derived from the window, so the pivot needs no extra
+    pass over the data to find its columns.
+    """
+    t = _t(spark, tables_dir)
+    a = _as_of(t, as_of)
+    first = a - dt.timedelta(days=cfg.trend_days)
+    months, y, m = [], first.year, first.month
+    while (y, m) <= ((a - dt.timedelta(days=1)).year, (a - dt.timedelta(days=1)).month):
+        months.append(f"{y:04d}-{m:02d}")
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return trend.region_month_matrix(trend.regional_volume_trend(t.order_lines, a, cfg), months)
+
+
 def leakage_estimate(spark, tables_dir, as_of=None, commission_usd=None, profit_shortfall_usd=None,
                      cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     t = _t(spark, tables_dir)
