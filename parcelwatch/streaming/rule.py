@@ -50,3 +50,97 @@ def coverage_batch_writer(log_path: str, coverage_path: str, commission_usd: flo
          .partitionBy("decision_day").parquet(coverage_path))
 
     return write
+
+
+ASSEMBLY_COLUMNS = ["order_number", "line_item_id", "fulfillment_create_date", "buyer_id", "seller_id", "paid_price",
+                    "exchange_rate", "tracking_number", "shipping_sub_region_name"]
+
+
+def _dominant_region(regions: F.Column) -> F.Column:
+    """The region on most lines of the order, ties to the smallest, NULL losing ties (as in batch)."""
+    counted = F.transform(
+        F.array_distinct(regions),
+        lambda r: F.struct(F.size(F.filter(regions, lambda x: x.eqNullSafe(r))).alias("c"), r.alias("v")),
+    )
+
+    def before(a, b):
+        # -1 when a sorts first: larger count, then non-null, then smaller value.
+        return (F.when(a["c"] > b["c"], -1).when(a["c"] < b["c"], 1)
+                .when(a["v"].isNull() & b["v"].isNull(), 0).when(a["v"].isNull(), 1).when(b["v"].isNull(), -1)
+                .when(a["v"] < b["v"], -1).when(a["v"] > b["v"], 1).otherwise(0))
+
+    return F.element_at(F.array_sort(counted, before), 1)["v"]
+
+
+def order_assembly_stream(lines: DataFrame, lateness: str = "10 minutes", threshold_usd: float | None = None,
+                          cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Closed orders assembled from a line stream: the order-level rule inputs except buyer and seller type.
+
+    Lines of an order form one session of event time with gap ``lateness``;
+    the order closes and is emitted once the watermark (newest line time
+    minus ``lateness``) passes its last line plus ``lateness``.  Lines older
+    than the watermark are dropped (Spark reports them per batch as
+    ``numRowsDroppedByWatermark``).  Exact repeated lines count once.  Lines
+    without an order number only move event time forward.
+    """
+    thr = cfg.rule_threshold_usd if threshold_usd is None else threshold_usd
+    s = lines.select(*ASSEMBLY_COLUMNS).withColumn("_ts", event_time("fulfillment_create_date"))
+    s = s.withWatermark("_ts", lateness).dropDuplicatesWithinWatermark(ASSEMBLY_COLUMNS)
+    price = F.col("paid_price") * F.col("exchange_rate")
+    orders = s.groupBy(F.session_window("_ts", lateness).alias("_session"), "order_number").agg(
+        F.min("fulfillment_create_date").alias("order_ts"),
+        F.min("buyer_id").alias("buyer_id"),
+        F.min("seller_id").alias("seller_id"),
+        F.avg(price.cast("decimal(28,10)")).cast("double").alias("average_item_price_usd"),
+        F.count(F.when(price < F.lit(float(thr)), 1)).alias("items_below_threshold"),
+        F.size(F.collect_set("tracking_number")).cast("long").alias("packages"),
+        F.collect_list(F.struct(F.col("shipping_sub_region_name").alias("r"))).alias("_regions"),
+    )
+    return orders.where(F.col("order_number").isNotNull()).select(
+        "order_number", "order_ts", "buyer_id", "seller_id", "average_item_price_usd", "items_below_threshold",
+        "packages", _dominant_region(F.col("_regions.r")).alias("shipping_region"),
+    )
+
+
+def rule_from_lines_writer(out_dir: str, seller_profiles: DataFrame, cfg: Config = DEFAULT_CONFIG,
+                           threshold_usd: float | None = None, min_cheap_items: int | None = None,
+                           high_risk_region: str | None = None):
+    """A ``foreachBatch`` function deciding each micro-batch of closed orders.
+
+    The buyer type needs the buyer's first order seen so far: a small
+    append-only table of (buyer, first order) candidates is kept beside the
+    decisions, read for the batch's buyers only and reduced with ``min``.
+    Both tables are written as ``batch_id`` partitions with dynamic
+    overwrite, so a batch replayed after a restart rewrites the same rows.
+    """
+    buyers_path, decisions_path = f"{out_dir}/first_orders", f"{out_dir}/decisions"
+    profiles = seller_profiles.select("seller_id", "seller_type").dropDuplicates(["seller_id"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark: SparkSession = batch.sparkSession
+        orders = batch.persist()
+        try:
+            if orders.isEmpty():
+                return
+            key = F.struct("order_ts", "order_number")
+            batch_first = orders.groupBy("buyer_id").agg(F.min(key).alias("first"))
+            try:
+                known = spark.read.parquet(buyers_path).join(batch_first.select("buyer_id"), "buyer_id", "left_semi")
+                candidates = batch_first.unionByName(known.select("buyer_id", "first"))
+            except Exception:
+                # First batch: no earlier orders yet.
+                candidates = batch_first
+            first = candidates.groupBy("buyer_id").agg(F.min("first").alias("first"))
+            typed = orders.join(first, "buyer_id", "left").withColumn(
+                "buyer_type",
+                F.when(key == F.col("first"), F.lit(cfg.rule_new_buyer_label)).otherwise(
+                    F.lit(cfg.rule_repeat_buyer_label)),
+            ).join(profiles, "seller_id", "left")
+            decisions = rule.apply_rule(typed, cfg, threshold_usd, min_cheap_items, high_risk_region)
+            for df, path in ((decisions, decisions_path), (batch_first, buyers_path)):
+                (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+        finally:
+            orders.unpersist()
+
+    return write
