@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from parcelwatch.config import DEFAULT_CONFIG, Config
 from parcelwatch.functions import day_range, money_avg, month_text, ratio, pct, week_start
-from parcelwatch.operators import dominant_value, exact_median
+from parcelwatch.operators import dominant_value, exact_median, null_safe_join
 from parcelwatch.plans.lines import current_parcels, scoped_lines, window_start
 from parcelwatch.sources import latest_snapshot
 
@@ -99,7 +99,8 @@ def package_metrics(lines: DataFrame, cfg: Config, period: str, region_spread: b
             F.countDistinct("tracking_number").alias("_p")
         )
         spread = per_region.groupBy(*keys).agg(F.round(F.avg("_p"), 2).alias("avg_packages_per_region"))
-        m = m.join(spread, keys, "left")
+        # Null-safe: a NULL shop name is a key value of its own.
+        m = null_safe_join(m, spread, keys, "left")
     return m
 
 
@@ -246,7 +247,7 @@ def threshold_calibration(order_lines: DataFrame, parcels: DataFrame, as_of: dt.
     keys = ["venture", "seller_id", "shop_account_name", "month"]
     group = dominant_value(lines, keys, col, "group_value")
     scores = seller_fraud_scores(order_lines, parcels, as_of, cfg)
-    rows = scores.join(group, keys, "left").select(
+    rows = null_safe_join(scores, group, keys, "left").select(
         "venture", "group_value", "packages_per_order", "packages_per_courier"
     )
     gk = ["venture", "group_value"]
@@ -256,11 +257,11 @@ def threshold_calibration(order_lines: DataFrame, parcels: DataFrame, as_of: dt.
             F.percentile_approx("packages_per_order", 0.5, 10000).alias("median_packages_per_order"),
             F.percentile_approx("packages_per_courier", 0.5, 10000).alias("median_packages_per_courier"),
         )
-        out = counts.join(med, gk, "left")
+        out = null_safe_join(counts, med, gk, "left")
     else:
         m1 = exact_median(rows, gk, "packages_per_order", "median_packages_per_order")
         m2 = exact_median(rows, gk, "packages_per_courier", "median_packages_per_courier")
-        out = counts.join(m1, gk, "left").join(m2, gk, "left")
+        out = null_safe_join(null_safe_join(counts, m1, gk, "left"), m2, gk, "left")
     return out.select(
         *gk, "sellers",
         F.col("median_packages_per_order").cast("double").alias("median_packages_per_order"),
