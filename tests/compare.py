@@ -31,10 +31,10 @@ def _norm(v):
         return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "item") and not isinstance(v, (list, tuple)):
-        return _norm(v.item())
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
         return tuple(v.tolist() if hasattr(v, "tolist") else v)
+    if hasattr(v, "item"):
+        return _norm(v.item())
     if type(v).__name__ == "NaTType":
         return None
     return v
