@@ -63,25 +63,32 @@ def scoring_lines(order_lines: DataFrame, start: dt.date, end: dt.date, cfg: Con
 
 
 def package_metrics(lines: DataFrame, cfg: Config, period: str, region_spread: bool = False) -> DataFrame:
-    """Counts and ratios per (venture, seller, shop name, period) over paid lines."""
+    """Counts and ratios per (venture, seller, shop name, period) over paid lines.
+
+    "Paid" is a condition inside each aggregate rather than a filter, so
+    this branch reads exactly the same de-duplicated lines as the parcel
+    metrics and Spark reuses one scan and one shuffle for both.  Groups
+    without a paid line are dropped after the aggregation.
+    """
     keys = ["venture", "seller_id", "shop_account_name", *period_keys(period)]
-    paid = lines.where(F.col("payment_method").isNotNull())
-    parcels_ = F.countDistinct("tracking_number")
-    orders_ = F.countDistinct("order_number")
-    items_ = F.countDistinct("line_item_id")
-    partner_ = F.countDistinct(F.when(F.col("delivery_partner_name") == cfg.partner, F.col("tracking_number")))
-    intra_ = F.countDistinct(
-        F.when(F.col("seller_region_id") == F.col("shipping_region_id"), F.col("tracking_number"))
-    )
-    m = paid.groupBy(*keys).agg(
-        parcels_.alias("total_packages"),
-        orders_.alias("total_orders"),
-        items_.alias("total_items"),
-        F.countDistinct("buyer_id").alias("unique_buyers"),
-        F.round(money_avg(F.col("paid_price") * F.col("exchange_rate")), 4).cast("double").alias("avg_paid_price_usd"),
-        partner_.alias("partner_packages"),
-        intra_.alias("intra_packages"),
-    )
+    paid = F.col("payment_method").isNotNull()
+
+    def when_paid(c: Column, extra: Column | None = None) -> Column:
+        return F.when(paid & extra if extra is not None else paid, c)
+
+    tracking = F.col("tracking_number")
+    m = lines.groupBy(*keys).agg(
+        F.count(when_paid(F.lit(1))).alias("_paid_lines"),
+        F.countDistinct(when_paid(tracking)).alias("total_packages"),
+        F.countDistinct(when_paid(F.col("order_number"))).alias("total_orders"),
+        F.countDistinct(when_paid(F.col("line_item_id"))).alias("total_items"),
+        F.countDistinct(when_paid(F.col("buyer_id"))).alias("unique_buyers"),
+        F.round(money_avg(when_paid(F.col("paid_price") * F.col("exchange_rate"))), 4).cast("double").alias(
+            "avg_paid_price_usd"),
+        F.countDistinct(when_paid(tracking, F.col("delivery_partner_name") == cfg.partner)).alias("partner_packages"),
+        F.countDistinct(when_paid(tracking, F.col("seller_region_id") == F.col("shipping_region_id"))).alias(
+            "intra_packages"),
+    ).where(F.col("_paid_lines") > 0)
     m = m.select(
         *keys,
         "total_packages",
@@ -95,9 +102,9 @@ def package_metrics(lines: DataFrame, cfg: Config, period: str, region_spread: b
         pct(F.col("intra_packages"), F.col("total_packages")).alias("intra_region_share_pct"),
     )
     if region_spread:
-        per_region = paid.groupBy(*keys, "shipping_sub_region_name").agg(
-            F.countDistinct("tracking_number").alias("_p")
-        )
+        per_region = lines.groupBy(*keys, "shipping_sub_region_name").agg(
+            F.count(when_paid(F.lit(1))).alias("_n"), F.countDistinct(when_paid(tracking)).alias("_p")
+        ).where(F.col("_n") > 0)
         spread = per_region.groupBy(*keys).agg(F.round(F.avg("_p"), 2).alias("avg_packages_per_region"))
         # Null-safe: a NULL shop name is a key value of its own.
         m = null_safe_join(m, spread, keys, "left")
@@ -115,7 +122,10 @@ def logistics_metrics(lines: DataFrame, parcels: DataFrame, period: str, by_vent
         "max_package_dimension_cm", "package_weight_kg", "last_mile_courier_id",
     )
     src = lines.where(F.col("payment_method").isNotNull()) if by_venture else lines
-    joined = src.join(p, ["venture", "order_number", "tracking_number"], "inner")
+    # The parcel keys are never NULL, so a null-safe join matches the same rows; unlike a plain
+    # equi-join it infers no IS NOT NULL filters below the de-duplication, which keeps this
+    # branch identical to the package metrics' input and lets Spark reuse one scan and shuffle.
+    joined = null_safe_join(src, p, ["venture", "order_number", "tracking_number"], "inner")
     keys = (["venture"] if by_venture else []) + ["seller_id", *period_keys(period)]
     return joined.groupBy(*keys).agg(
         F.round(F.avg("max_package_dimension_cm"), 2).alias("avg_max_dimension_cm"),
@@ -175,7 +185,9 @@ def score_sellers(order_lines: DataFrame, parcels: DataFrame, start: dt.date, en
     pm = package_metrics(lines, cfg, period, region_spread)
     lm = logistics_metrics(lines, parcels, period, by_venture)
     join_keys = (["venture"] if by_venture else []) + ["seller_id", *period_keys(period)]
-    scored = add_signals(pm.join(lm, join_keys, "left"), cfg)
+    # Null-safe for the same reason as the parcel join: the keys are never NULL, and no filter
+    # is inferred into the parcel branch.
+    scored = add_signals(null_safe_join(pm, lm, join_keys, "left"), cfg)
     keys = ["venture", "seller_id", "shop_account_name", *period_keys(period)]
     extra = ["avg_packages_per_region"] if region_spread else []
     return scored.select(*keys, *SCORE_COLUMNS, *extra, *FLAG_COLUMNS, "fraud_score", "fraud_class")

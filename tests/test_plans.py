@@ -23,3 +23,9 @@ def test_trend_reads_only_needed_columns(spark, sf001):
 def test_link_ranges_are_pushed_on_the_arrival_hour(spark, sf001):
     plan = _plan(jobs.seller_buyer_links_as_written(spark, sf001))
     assert "GreaterThanOrEqual(ds," in plan and "LessThan(ds," in plan
+
+
+def test_seller_scores_share_one_deduplicated_line_shuffle(spark, sf001):
+    df = jobs.seller_fraud_scores(spark, sf001)
+    df.collect()
+    assert "ReusedExchange" in _plan(df)
