@@ -26,14 +26,18 @@ def newest_per_key(df: DataFrame, key_cols: Sequence[str], order_cols: Sequence[
     return best.select(*k, *[F.col(f"_best.{c}").alias(c) for c in list(order_cols) + rest])
 
 
-def dominant_value(df: DataFrame, group_cols: Sequence[str], value_col: str, out_col: str) -> DataFrame:
+def dominant_value(df: DataFrame, group_cols: Sequence[str], value_col: str, out_col: str,
+                   only: Column | None = None) -> DataFrame:
     """Per group, the value on most rows; ties go to the smallest non-null value; NULL is a value.
 
-    Counts per (group, value) are combined map-side first, so the window
-    only ranks one group's distinct values, never its rows.
+    ``only`` restricts the counted rows by a condition instead of a filter
+    (so the input plan stays shareable with other branches); groups with no
+    such row are left out.  Counts per (group, value) are combined map-side
+    first, so the window only ranks one group's distinct values, never its rows.
     """
     g = list(group_cols)
-    counts = df.groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_c"))
+    counted = F.count(F.lit(1)) if only is None else F.count(F.when(only, F.lit(1)))
+    counts = df.groupBy(*g, value_col).agg(counted.alias("_c")).where(F.col("_c") > 0)
     # Largest count first, then the smallest value (a NULL value loses ties).
     order = Window.partitionBy(*g).orderBy(F.col("_c").desc(), F.col(value_col).asc_nulls_last())
     ranked = counts.withColumn("_r", F.row_number().over(order))

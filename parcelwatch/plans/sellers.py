@@ -255,9 +255,9 @@ def threshold_calibration(order_lines: DataFrame, parcels: DataFrame, as_of: dt.
     """
     col = {"category": "category_level2_name", "region": "shipping_sub_region_name"}[by]
     start, end = window_start(as_of, cfg.base_days), as_of - dt.timedelta(days=1)
-    lines = scoring_lines(order_lines, start, end, cfg, "month").where(F.col("payment_method").isNotNull())
+    lines = scoring_lines(order_lines, start, end, cfg, "month")
     keys = ["venture", "seller_id", "shop_account_name", "month"]
-    group = dominant_value(lines, keys, col, "group_value")
+    group = dominant_value(lines, keys, col, "group_value", only=F.col("payment_method").isNotNull())
     scores = seller_fraud_scores(order_lines, parcels, as_of, cfg)
     rows = null_safe_join(scores, group, keys, "left").select(
         "venture", "group_value", "packages_per_order", "packages_per_courier"
@@ -286,14 +286,17 @@ def region_overlap_share(order_lines: DataFrame, scores: DataFrame, as_of: dt.da
     """Share of flagged seller-months' orders shipped inside the seller's own region."""
     min_score = cfg.investigate_score if min_score is None else min_score
     start, end = window_start(as_of, cfg.base_days), as_of - dt.timedelta(days=1)
-    lines = scoring_lines(order_lines, start, end, cfg, "month").where(F.col("payment_method").isNotNull())
-    flagged = lines.join(flagged_seller_months(scores, min_score), ["venture", "seller_id", "month"], "left_semi")
+    lines = scoring_lines(order_lines, start, end, cfg, "month")
+    # Null-safe semi join and "paid" as a condition keep the line input identical to the scoring's.
+    flagged = null_safe_join(lines, flagged_seller_months(scores, min_score), ["venture", "seller_id", "month"],
+                             "left_semi")
+    paid = F.col("payment_method").isNotNull()
     agg = flagged.groupBy("venture", "month").agg(
-        F.countDistinct("order_number").alias("flagged_orders"),
+        F.countDistinct(F.when(paid, F.col("order_number"))).alias("flagged_orders"),
         F.countDistinct(
-            F.when(F.col("seller_region_id") == F.col("shipping_region_id"), F.col("order_number"))
+            F.when(paid & (F.col("seller_region_id") == F.col("shipping_region_id")), F.col("order_number"))
         ).alias("overlap_orders"),
-    )
+    ).where(F.col("flagged_orders") > 0)
     return agg.withColumn("overlap_share_pct", pct(F.col("overlap_orders"), F.col("flagged_orders")))
 
 
