@@ -49,6 +49,8 @@ class Config:
     intra_region_share_pct: float = 50.0  # fires when >
     investigate_score: int = 4
     high_confidence_score: int = 6
+    # A rider carrying at least this share of a flagged seller-month's parcels is reported with it.
+    rider_pair_share_pct: float = 50.0
 
     # Device retention labels, on the unrounded share in percent.
     retention_above_baseline_pct: float = 20.0

@@ -223,6 +223,14 @@ def rider_package_concentration(spark, tables_dir, as_of=None, min_score=None,
     return sellers.rider_package_concentration(t.order_lines, t.parcels, _scores(t, a, cfg), a, min_score, cfg)
 
 
+
+def rider_seller_pairs(spark, tables_dir, as_of=None, min_score=None, min_share_pct=None,
+                       cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Riders carrying at least half (by default) of a flagged seller-month's parcels."""
+    t = _t(spark, tables_dir)
+    a = _as_of(t, as_of)
+    return sellers.rider_seller_pairs(t.order_lines, t.parcels, _scores(t, a, cfg), a, min_score, min_share_pct, cfg)
+
 # ---------------------------------------------------------------- parcels and economics
 
 def parcel_max_dimension(spark, tables_dir) -> DataFrame:

@@ -344,3 +344,40 @@ def rider_package_concentration(order_lines: DataFrame, parcels: DataFrame, scor
         "venture", "last_mile_courier_id", "month", "packages", "flagged_packages",
         pct(F.col("flagged_packages"), F.col("packages")).alias("flagged_share_pct"), "sellers",
     )
+
+
+def rider_seller_pairs(order_lines: DataFrame, parcels: DataFrame, scores: DataFrame, as_of: dt.date,
+                       min_score: int | None = None, min_share_pct: float | None = None,
+                       cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Flagged seller-months in which one last-mile rider carries at least ``min_share_pct`` of the parcels.
+
+    Per (seller-month, rider) and per seller-month the parcels are exact
+    distinct counts combined map-side, so a seller holding a large part of
+    all parcels is never gathered in one task.  The test is exact on the
+    counts (``pair x 100 >= seller x share``); the reported share is rounded.
+    """
+    min_score = cfg.investigate_score if min_score is None else min_score
+    min_share = cfg.rider_pair_share_pct if min_share_pct is None else min_share_pct
+    keys = ["venture", "month", "seller_id"]
+    lines = scoped_lines(order_lines, as_of, cfg.base_days, cfg, paid=False).select(
+        "venture", "order_number", "tracking_number", "seller_id", month_text("fulfillment_create_date").alias("month")
+    )
+    p = latest_snapshot(parcels).where(F.col("last_mile_courier_id").isNotNull()).select(
+        "venture", F.col("order_reference_number").alias("order_number"), "tracking_number", "last_mile_courier_id"
+    )
+    flagged = scores.where(F.col("fraud_score") >= min_score).groupBy(*keys).agg(
+        F.max("fraud_score").alias("fraud_score")
+    )
+    carried = lines.join(flagged.select(*keys), keys, "left_semi").join(
+        p, ["venture", "order_number", "tracking_number"], "inner"
+    )
+    pair = carried.groupBy(*keys, "last_mile_courier_id").agg(F.countDistinct("tracking_number").alias("pair_packages"))
+    total = carried.groupBy(*keys).agg(
+        F.countDistinct("tracking_number").alias("seller_packages"),
+        F.countDistinct("last_mile_courier_id").alias("riders"),
+    )
+    out = pair.join(total, keys).where(F.col("pair_packages") * 100 >= F.col("seller_packages") * F.lit(min_share))
+    return out.join(flagged, keys).select(
+        *keys, "last_mile_courier_id", "pair_packages", "seller_packages", "riders",
+        pct(F.col("pair_packages"), F.col("seller_packages")).alias("share_pct"), "fraud_score",
+    )
