@@ -89,6 +89,8 @@ class Config:
     link_lifetime_days: int = 7
     link_drop_pct: float = 50.0
     crowded_device_cap: int = 50
+    # A buyer sharing devices with staff of at least this many flagged shops is reported.
+    multi_shop_min_shops: int = 2
 
     # Watchlist after enforcement.
     watch_days: int = 90

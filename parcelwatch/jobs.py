@@ -377,6 +377,17 @@ def crowded_devices(spark, tables_dir, bizdate=None, cap=None, cfg: Config = DEF
     return links.crowded_devices(t.device_logins, t.seller_accounts, t.checkouts, b, cap, cfg)
 
 
+
+def multi_shop_buyers(spark, tables_dir, bizdate=None, as_of=None, min_score=None, min_shops=None,
+                      cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Buyers sharing devices with staff of two or more (by default) flagged shops in the link window."""
+    t = _t(spark, tables_dir)
+    a = _as_of(t, as_of)
+    b = as_date(bizdate) if bizdate else default_bizdate(t, a)
+    min_score = cfg.investigate_score if min_score is None else min_score
+    shops = sellers.flagged_shops(_scores(t, a, cfg), t.seller_profiles, min_score)
+    return links.multi_shop_buyers(t.device_logins, t.seller_accounts, t.checkouts, shops, b, min_shops, cfg)
+
 def _weekly_bizdates(t: Tables, bizdate, count: int) -> list[dt.date]:
     last = as_date(bizdate) if bizdate else default_bizdate(t)
     return [last - dt.timedelta(days=7 * i) for i in reversed(range(count))]

@@ -245,6 +245,13 @@ def flagged_sellers(scores: DataFrame, min_score: int) -> DataFrame:
     return scores.where(F.col("fraud_score") >= min_score).select("seller_id").distinct()
 
 
+def flagged_shops(scores: DataFrame, seller_profiles: DataFrame, min_score: int) -> DataFrame:
+    """Shop ids of sellers scoring at least ``min_score`` in some period."""
+    return seller_profiles.join(flagged_sellers(scores, min_score), "seller_id", "left_semi").select(
+        "seller_shop_id"
+    ).where(F.col("seller_shop_id").isNotNull()).distinct()
+
+
 def threshold_calibration(order_lines: DataFrame, parcels: DataFrame, as_of: dt.date, by: str = "category",
                           cfg: Config = DEFAULT_CONFIG, approx: bool = False) -> DataFrame:
     """Medians of packages per order and per courier by market and dominant category or sub-region.

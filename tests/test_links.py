@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 from parcelwatch import jobs
 from parcelwatch.plans import links
+from parcelwatch.plans.reference_sql import reference_sql
 from parcelwatch.sources import Tables
 
+from builders import table
+from compare import assert_same, duckdb_frame
+
 
 def _brute_force_edges(tables_dir, bizdate):
     lg = pd.read_parquet(os.path.join(tables_dir, "device_logins.parquet"))
@@ -71,3 +75,45 @@ def test_validation_flags_empty_and_first_loads(spark):
                    ("20260309", "A"): (1, 2, "OK"), ("20260309", "B"): (0, 1, "EMPTY")}
     expired = {(r.ds, r.age_days) for r in links.expired_link_partitions(df, dt.date(2026, 3, 12)).collect()}
     assert expired == {("20260302", 10)}
+
+
+def test_multi_shop_buyers_on_built_rows(spark):
+    biz = dt.date(2026, 3, 30)
+    t = dt.datetime(2026, 3, 20, 10)
+    accounts = table(spark, "seller_accounts", [
+        dict(user_id=u, ds="20260330", seller_shop_id=shop, role="staff")
+        for u, shop in [(101, "SHOP1"), (102, "SHOP2"), (103, "SHOP3"), (104, "SHOP4")]
+    ])
+
+    def login(user, device, code="market_code_1", ds="2026032010"):
+        return dict(user_id=user, ds=ds, login_at=t, venture_code=code, device_fingerprint=device, app_version="1")
+
+    # Made-up login and checkout events for the test.
+    logins = table(spark, "device_logins", [
+        login(101, "d1"), login(101, "d1"), login(102, "d1", " MARKET_CODE_1 "), login(103, "d1"), login(102, "d2"),
+        login(104, "d3", "market_code_2"),
+        login(104, "d1", ds="2026010110"),  # before the window
+    ])
+
+    def checkout(order, buyer, device, ds="2026032010", code="market_code_1"):
+        return dict(order_id=order, ds=ds, created_at=t, buyer_account_id=buyer, device_fingerprint=device,
+                    venture_code=code)
+
+    checkouts = table(spark, "checkouts", [
+        checkout(1, 7, "d1"), checkout(2, 7, "d2"), checkout(3, 8, "d1"),
+        checkout(4, 8, "d2", ds="2026033010"),  # on the business date itself: outside the buyer window
+        checkout(5, 9, "d3"),  # market differs from the shop's
+        checkout(6, None, "d1"),
+    ])
+    flagged = spark.createDataFrame([("SHOP1",), ("SHOP2",), ("SHOP4",)], "seller_shop_id string")
+    got = sorted(tuple(r) for r in links.multi_shop_buyers(logins, accounts, checkouts, flagged, biz).collect())
+    assert got == [("MARKET_CODE_1", 7, 2, 2), ("MARKET_CODE_1", 8, 2, 1)]
+    assert links.multi_shop_buyers(logins, accounts, checkouts, flagged, biz, min_shops=3).count() == 0
+
+
+def test_multi_shop_buyers_match_reference_sql_where_buyers_exist(spark, data_root):
+    # The smaller tables hold no buyer reached by two flagged shops.
+    tables = os.path.join(data_root, "sf0.1")
+    got = jobs.multi_shop_buyers(spark, tables).toPandas()
+    assert len(got) > 0
+    assert_same(got, duckdb_frame(tables, reference_sql()["multi_shop_buyers"]))
