@@ -314,6 +314,13 @@ def enforcement_volume_effect(spark, tables_dir, span_weeks: int = 8) -> DataFra
     return enforcement.enforcement_volume_effect(t.enforcements, t.order_lines, span_weeks)
 
 
+def enforcement_commission_saved(spark, tables_dir, span_weeks: int = 8, commission_usd=None,
+                                 cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Per enforcement case: parcels and commission avoided in the weeks after, against the weeks before."""
+    effect = enforcement_volume_effect(spark, tables_dir, span_weeks)
+    return enforcement.enforcement_commission_saved(effect, commission_usd, cfg)
+
+
 def seller_flag_history_merge(spark, tables_dir, as_of=None, runs: int = 2, history_path: str | None = None,
                               cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Run the weekly history merge for the last ``runs`` weekly run dates up to as_of.

@@ -141,6 +141,33 @@ def enforcement_volume_effect(enforcements: DataFrame, order_lines: DataFrame, s
     )
 
 
+
+def enforcement_commission_saved(volume_effect: DataFrame, commission_usd: float | None = None,
+                                 cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Commission no longer paid after each enforcement, from its weekly before/after parcels.
+
+    ``volume_effect`` is the result of ``enforcement_volume_effect``, with
+    as many weeks after enforcement as before.  The parcels avoided are the
+    weeks times the drop of the weekly mean, which for equal spans is the
+    before total minus the after total (never below zero).
+    """
+    rate = cfg.commission_usd if commission_usd is None else commission_usd
+    before = F.col("offset") < 0
+    per_case = volume_effect.groupBy("case_id", "seller_id").agg(
+        F.sum(F.when(before, F.col("packages")).otherwise(0)).cast("long").alias("packages_before"),
+        F.sum(F.when(~before, F.col("packages")).otherwise(0)).cast("long").alias("packages_after"),
+        F.count(F.when(before, 1)).alias("_weeks"),
+    )
+    weeks = F.col("_weeks").cast("double")
+    avoided = F.greatest(F.lit(0), F.col("packages_before") - F.col("packages_after")).cast("long")
+    return per_case.select(
+        "case_id", "seller_id", "packages_before", "packages_after",
+        (F.col("packages_before") / weeks).alias("avg_weekly_before"),
+        (F.col("packages_after") / weeks).alias("avg_weekly_after"),
+        avoided.alias("parcels_avoided"),
+        (avoided * F.lit(float(rate))).alias("commission_saved_usd"),
+    )
+
 def weekly_history_rows(weekly: DataFrame, as_of: dt.date) -> DataFrame:
     """One row per (venture, seller, ISO week): the shop-name row with the most parcels."""
     order = Window.partitionBy("venture", "seller_id", "iso_year", "iso_week").orderBy(
