@@ -23,9 +23,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelwatch.llm.text import BLOCK_BYTES, BYTE_CODES, WHITE_SPACE, distinct, flat_ranges, range_hashes, text_blocks
+
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 #: How a text is split before byte pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: First bytes of the white space characters outside ASCII.
+_SPACE_LEADS = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+_LETTERS = np.array([b < 0x80 and chr(b).isalpha() for b in range(256)])
+_MARKS = np.array([0x20 < b < 0x7F and not chr(b).isalnum() for b in range(256)])
 #: Sequences that one task can number.
 _TASK_ROOM = 1 << 33
 
@@ -37,6 +43,67 @@ def load_encoding(ranks_path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_pairs", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def _maybe_space(raw: np.ndarray) -> np.ndarray:
+    """Bytes that are white space or may belong to a white space character outside ASCII."""
+    found = WHITE_SPACE[raw]
+    lead = np.flatnonzero(_SPACE_LEADS[raw])
+    for k in range(3):
+        found[np.minimum(lead + k, len(raw) - 1)] = True
+    return found
+
+
+def encode_texts(encoding: tiktoken.Encoding, texts: pa.Array, block_bytes: int = 16 << 20) -> Iterator[np.ndarray]:
+    """The ids of each text; null is an empty text.
+
+    Texts are cut before single spaces between visible characters, which no
+    token crosses.  Of a block's pieces each distinct one is encoded once.
+    """
+    sizes = np.array([len(encoding.decode_single_token_bytes(i)) for i in range(encoding.n_vocab)])
+    for _, raw, bounds in text_blocks(texts, block_bytes):
+        starts, ends, hashes, spaced = _pieces(raw, bounds)
+        first, which = distinct(hashes)
+        data, spaced = raw.tobytes(), spaced[first]
+        counts, begins, ids, total = np.zeros(len(first), np.int64), np.zeros(len(first), np.int64), [], 0
+        at = first[spaced]
+        if len(at):  # one text of pieces that begin with a space
+            joined = b"".join([data[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())])
+            ids.append(encoding.encode_to_numpy(joined.decode(), disallowed_special=()))
+            stops = np.searchsorted(np.cumsum(sizes[ids[0]]), np.cumsum(ends[at] - starts[at]), "right")
+            counts[spaced], begins[spaced], total = np.diff(stops, prepend=0), np.append(0, stops[:-1]), len(ids[0])
+        for k in np.flatnonzero(~spaced).tolist():
+            ids.append(encoding.encode_to_numpy(data[starts[first[k]] : ends[first[k]]].decode(), disallowed_special=()))
+            counts[k], begins[k], total = len(ids[-1]), total, total + len(ids[-1])
+        out = np.concatenate([*ids, np.zeros(0, np.uint32)])[flat_ranges(begins[which], counts[which])]
+        stops = np.append(0, np.cumsum(counts[which]))[np.searchsorted(starts, bounds)]
+        yield from (out[a:b] for a, b in zip(stops[:-1].tolist(), stops[1:].tolist()))
+
+
+def _pieces(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Begin, end and hash of pieces that no token crosses, whatever stands around them.
+
+    The last array tells the pieces that begin with a space before a visible
+    character and end with one; these keep their tokens when put together.
+    """
+    found, lo = [], 0
+    while lo < len(bounds) - 1:
+        hi = max(lo + 1, int(np.searchsorted(bounds, bounds[lo] + BLOCK_BYTES, "right")) - 1)
+        part, at = raw[bounds[lo] : bounds[hi]], bounds[lo:hi] - bounds[lo]
+        if len(part):
+            odd, letter = _maybe_space(part), _LETTERS[part]
+            cut = np.zeros(len(part), bool)
+            cut[1:-1] = (part[1:-1] == 0x20) & ~odd[:-2] & ~odd[2:]
+            cut[1:] |= _MARKS[part[1:]] & letter[:-1]
+            cut[2:] |= letter[2:] & (part[1:-1] == 0x0A) & ~odd[:-2]
+            cut[at[at < len(part)]] = True
+            begin = np.flatnonzero(cut)
+            end = np.append(begin[1:], len(part))
+            spaced = (part[begin] == 0x20) & ~odd[np.minimum(begin + 1, len(part) - 1)] & ~odd[end - 1]
+            found.append((begin + bounds[lo], end + bounds[lo], range_hashes(BYTE_CODES[part], begin, end), spaced))
+        lo = hi
+    none = np.zeros(0, np.int64)
+    return tuple(map(np.concatenate, zip(*found))) if found else (none, none, none.astype(np.uint64), none > 0)
+
+
 class Packer:
     """Open windows of one task; finished ones are handed out as rows."""
 
@@ -104,7 +171,7 @@ class Packer:
         return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], names)
 
 
-def pack_documents(docs: DataFrame, ranks_path: str, size: int = 1024, open_windows: int = 64, end_id: int = 0, cut_gap: int = 16, batch_texts: int = 1024) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks_path: str, size: int = 1024, open_windows: int = 64, end_id: int = 0, cut_gap: int = 16, batch_texts: int = 8192) -> DataFrame:
     """One row per piece of a document: where it begins in the document and in which sequence it stands.
 
     Each id, the end id after every document included, is in exactly one piece.
@@ -122,9 +189,9 @@ def pack_documents(docs: DataFrame, ranks_path: str, size: int = 1024, open_wind
         packer = Packer(size, open_windows, cut_gap, TaskContext.get().partitionId() * _TASK_ROOM)
         for batch in batches:
             for lo in range(0, batch.num_rows, batch_texts):
-                doc_ids, texts = (column.to_pylist() for column in batch.slice(lo, batch_texts).columns)
-                for doc, text in zip(doc_ids, texts):
-                    packer.add(doc, np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), end))
+                doc_ids, texts = batch.slice(lo, batch_texts).columns
+                for doc, ids in zip(doc_ids.to_pylist(), encode_texts(encoding, texts)):
+                    packer.add(doc, np.append(ids, end))
                 yield packer.take()
         packer.finish()
         yield packer.take()

@@ -27,7 +27,8 @@ WHITE_SPACE = _flags(lambda b: b == 0x20 or 0x09 <= b <= 0x0D)
 NOT_ALPHANUMERIC = _flags(lambda b: b < 0x80 and not chr(b).isalnum())
 #: A-Z to a-z, all other bytes unchanged.
 LOWER = np.array([b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)], np.uint8)
-_CODES = np.random.default_rng(20250101).integers(1, 1 << 64, 256, np.uint64, endpoint=False)
+#: A random 64-bit code of each byte.
+BYTE_CODES = np.random.default_rng(20250101).integers(1, 1 << 64, 256, np.uint64, endpoint=False)
 _powers = {_MULTIPLIER: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
@@ -47,13 +48,38 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A hash of values[start:end] for each pair, the same wherever the values stand."""
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _powers_of(_MULTIPLIER, len(values)), out=sums[1:])
     return mix((sums[end] - sums[start]) * _powers_of(_INVERSE, len(values) + 1)[start])
 
 
+def flat_ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, ... of each range, one range after the other."""
+    return np.repeat(start - (np.cumsum(length) - length), length) + np.arange(length.sum())
+
+
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct 64-bit hash, and for each hash which of these it equals.
+
+    Hashes are written to a table; those that find another one in their slot try again with other bits.
+    """
+    same_as, left, turn = np.empty(len(hashes), np.int64), np.arange(len(hashes)), 0
+    bits = max(10, len(hashes).bit_length())
+    table = np.zeros(1 << bits, np.int64)
+    while len(left):
+        own = hashes[left]
+        slot = (mix(own + np.uint64(turn)) if turn else own) >> np.uint64(64 - bits)
+        table[slot] = left
+        winner = table[slot]
+        equal = hashes[winner] == own
+        same_as[left[equal]] = winner[equal]
+        left, turn = left[~equal], turn + 1
+    chosen = same_as == np.arange(len(hashes))
+    return np.flatnonzero(chosen), (np.cumsum(chosen) - 1)[same_as]
+
+
 @dataclass
 class Words:
     """The words of some whole texts; bounds has where each text's words begin, and the end."""
@@ -84,7 +110,7 @@ class Words:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         room = np.repeat(self.bounds[1:], self.counts())[:n]
         start = np.flatnonzero(np.arange(size, size + n) <= room)
-        return start, _range_hashes(self.hashes, start, start + size)
+        return start, range_hashes(self.hashes, start, start + size)
 
 
 def buffer_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -110,10 +136,10 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int
         lo = hi
 
 
-def word_blocks(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, lower: bool = False) -> Iterator[Words]:
+def word_blocks(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, lower: bool = False, block_bytes: int = BLOCK_BYTES) -> Iterator[Words]:
     """The words of all texts, some whole texts at a time."""
-    codes = _CODES[LOWER] if lower else _CODES
-    for first, raw, text_bounds in text_blocks(texts):
+    codes = BYTE_CODES[LOWER] if lower else BYTE_CODES
+    for first, raw, text_bounds in text_blocks(texts, block_bytes):
         inside = ~separators[raw]
         begins, ends = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
@@ -122,5 +148,5 @@ def word_blocks(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, lower: bo
         begins[cuts] = inside[cuts]
         ends[cuts - 1] = inside[cuts - 1]
         start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-        hashes = _range_hashes(codes[raw], start, end) if len(start) else np.zeros(0, np.uint64)
+        hashes = range_hashes(codes[raw], start, end) if len(start) else np.zeros(0, np.uint64)
         yield Words(first, raw, text_bounds, np.searchsorted(start, text_bounds), start, end, hashes)
