@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -53,12 +53,5 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused sub-folder of the work folder for one run."""
-    base = work_dir(spark)
-    if base.startswith("file:") or "://" not in base:
-        local = base[5:] if base.startswith("file:") else base
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
-    import uuid
-
-    return f"{base}/{name}-{uuid.uuid4().hex}"
+    """A new, unused sub-folder of the work folder for one run; Spark creates it on first write."""
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
