@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwatch.llm import cotraining, decontamination, language, near_duplicates, packing, ppm, quality_rules, repeated_passages, toxicity, urls
-from parcelwatch.llm.samples import remainder
+from parcelwatch.llm.samples import labelled_sample, remainder
 
 #: Rules that a data team has set by hand for the sites of its crawl.
 URL_RULES = (
@@ -29,11 +29,6 @@ def _is(key: str, divisor: int, value: int) -> Column:
     return F.coalesce(remainder(key, divisor) == value, F.lit(False))
 
 
-def _labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """docs with their label; documents that have contradicting labels get the highest."""
-    return docs.join(labels.groupBy("doc_id").agg(F.max(label).alias(label)), "doc_id")
-
-
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL may be crawled; URLs without a rule are judged by trees trained on the ruled ones."""
     pages = _table(spark, tables_dir, "pages").select("page_id", "url")
@@ -59,8 +54,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is a good one, learnt from the labelled ones by co-training."""
     docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
-    known = docs.join(labels.groupBy("doc_id").agg(F.max("quality").alias("quality")), "doc_id", "left")
-    model = cotraining.fit_quality(known, ["lang", "source"], "n_chars")
+    model = cotraining.fit_quality(labelled_sample(docs, labels, "quality", 4000, unknown=-1), ["lang", "source"], "n_chars")
     return cotraining.score_quality(docs, model, ["lang", "source"], "n_chars").withColumn("kept", F.col("quality_score") >= 0.5)
 
 
@@ -91,7 +85,7 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of each document; labels of a third of the documents aren't used."""
     docs, held_out = _table(spark, tables_dir, "documents"), _is("doc_id", 3, 1)
-    model = toxicity.fit_toxicity(_labelled(docs.where(~held_out), _table(spark, tables_dir, "labels"), "toxic"))
+    model = toxicity.fit_toxicity(labelled_sample(docs.where(~held_out), _table(spark, tables_dir, "labels"), "toxic", 1500))
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 

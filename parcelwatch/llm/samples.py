@@ -14,15 +14,31 @@ def remainder(key: str, divisor: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % divisor
 
 
+def _share(rows: DataFrame, label: str, most: int) -> Column:
+    """A condition that about `most` rows of each label meet at most, by the hash of all their values."""
+    share = F.lit(0)
+    for value, n in rows.groupBy(label).count().collect():
+        share = F.when(F.col(label) == value, int(_SLOTS * min(1.0, most / n))).otherwise(share)
+    return F.pmod(F.xxhash64(*rows.columns), F.lit(_SLOTS)) < share
+
+
 def bounded_sample(rows: DataFrame, label: str, most: int) -> pa.Table:
-    """About `most` rows of each label at most, whole and chosen by the hash of all their values.
+    """About `most` rows of each label at most, whole.
 
     The choice depends on the rows alone, not on how they are partitioned.
     """
-    sizes = {row[0]: row[1] for row in rows.groupBy(label).count().collect()}
-    if not sizes:
-        return rows.limit(0).toArrow()
-    share = F.lit(0)
-    for value, n in sizes.items():
-        share = F.when(F.col(label) == value, int(_SLOTS * min(1.0, most / n))).otherwise(share)
-    return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(_SLOTS)) < share).orderBy(F.xxhash64(*rows.columns)).toArrow()
+    return rows.where(_share(rows, label, most)).orderBy(F.xxhash64(*rows.columns)).toArrow()
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, unknown: int | None = None) -> DataFrame:
+    """docs with their label, for about `most` doc_ids of each label at most.
+
+    Only these doc_ids are sent to the documents, so that no text is shuffled.
+    A document with contradicting labels gets the highest; those without any are
+    left out, or sampled with the label `unknown`.
+    """
+    known = labels.groupBy("doc_id").agg(F.max(label).cast("int").alias(label))
+    ids = docs.select("doc_id").distinct().join(known, "doc_id", "inner" if unknown is None else "left")
+    if unknown is not None:
+        ids = ids.withColumn(label, F.coalesce(label, F.lit(unknown)))
+    return docs.drop(label).join(F.broadcast(ids.where(_share(ids, label, most))), "doc_id")
