@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelwatch.llm.filters import key_table, may_have
 from parcelwatch.llm.text import WHITE_SPACE, Words, distinct, mix, range_hashes, word_blocks
 from parcelwatch.session import fresh_dir
 
@@ -113,13 +114,17 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _first_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """key and text; of copies in one task only the first."""
-    seen: set[bytes | None] = {None}
-    for batch in batches:
-        keys = [key for block in word_blocks(batch.column("text"), WHITE_SPACE) for key in text_keys(block)]
-        fresh = [i for i, key in enumerate(keys) if key not in seen and not seen.add(key)]
-        yield pa.RecordBatch.from_arrays([pa.array([keys[i] for i in fresh], pa.binary()), batch.column("text").take(pa.array(fresh, pa.int64()))], ["key", "text"])
+def _first_texts(wanted):
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """key and text of texts that may be wanted; of copies in one task only the first."""
+        seen: set[bytes | None] = {None}
+        for batch in batches:
+            keys = [key for block in word_blocks(batch.column("text"), WHITE_SPACE) for key in text_keys(block)]
+            may = may_have(wanted.value, np.array([int.from_bytes((key or bytes(8))[:8], "big") for key in keys], np.uint64))
+            fresh = [i for i, key in enumerate(keys) if may[i] and key not in seen and not seen.add(key)]
+            yield pa.RecordBatch.from_arrays([pa.array([keys[i] for i in fresh], pa.binary()), batch.column("text").take(pa.array(fresh, pa.int64()))], ["key", "text"])
+
+    return select
 
 
 def _alike(least: float):
@@ -205,8 +210,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, nei
     pairs = to_hub.union(to_next).where("key != other").mapInArrow(_alike(similarity - slack), "key binary, other binary")
     pairs = _kept(pairs.select(F.least("key", "other").alias("key"), F.greatest("key", "other").alias("other")).distinct(), "pairs")
 
-    wanted = pairs.select("key").union(pairs.select("other")).distinct()
-    held = _kept(docs.mapInArrow(_first_texts, "key binary, text string").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "candidates")
+    first_half = F.conv(F.hex(F.substring("key", 1, 8)), 16, -10).cast("long")
+    wanted = docs.sparkSession.sparkContext.broadcast(key_table(pairs.select("key").union(pairs.select("other")), first_half))
+    held = _kept(docs.mapInArrow(_first_texts(wanted), "key binary, text string").dropDuplicates(["key"]), "candidates")
     other = held.select(F.col("key").alias("other"), F.col("text").alias("other_text"))
     links = pairs.join(held, "key").join(other, "other").select("key", "other", "text", "other_text").mapInArrow(_verify(similarity, size), "key binary, other binary")
 

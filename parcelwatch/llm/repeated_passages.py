@@ -17,12 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from parcelwatch.llm.filters import key_table, may_have
 from parcelwatch.llm.text import WHITE_SPACE, Words, distinct, flat_ranges, mix, range_hashes, word_blocks
 from parcelwatch.session import fresh_dir
 
 _ANCHOR = 8
-#: Bits of the table that tells which anchors occur again: 16 MB, whatever the size of the corpus.
-_TABLE_BITS = 27
 
 
 def anchors(block: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -38,6 +37,11 @@ def anchors(block: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     return first, np.minimum(least[first], least[first + span - width]) if len(first) else np.zeros(0, np.uint64)
 
 
+def _begins(first: np.ndarray, anchor: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Where a new stretch of windows begins: windows that follow each other in a text and have the same anchor are one."""
+    return np.append(True, (anchor[1:] != anchor[:-1]) | (np.diff(first) != 1) | (owner[first[1:]] != owner[first[:-1]]))[: len(first)]
+
+
 def _count_anchors(window: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -46,12 +50,12 @@ def _count_anchors(window: int):
                 if not len(first):
                     continue
                 owner = block.owner()
-                # A text that repeats a run of words may repeat a window near it: all its anchors count twice.
                 start, runs = block.windows(_ANCHOR)
-                once = distinct(mix(runs ^ mix(owner[start].astype(np.uint64))))[0]
-                again = np.bincount(owner[start], minlength=len(block)) > np.bincount(owner[start[once]], minlength=len(block))
-                new = np.append(True, (anchor[1:] != anchor[:-1]) | (owner[first[1:]] != owner[first[:-1]]))
-                times = 1 + again[owner[first[new]]]
+                new = _begins(first, anchor, owner)
+                # How often the anchor stands in its text: near itself it may belong to one stretch of windows.
+                mark = lambda values, words: mix(values ^ mix(owner[words].astype(np.uint64)))
+                _, which = distinct(np.concatenate([mark(mix(runs), start), mark(anchor[new], first[new])]))
+                times = np.bincount(which[: len(runs)], minlength=which.max() + 1)[which[len(runs) :]]
                 kept, which = distinct(anchor[new])
                 yield pa.RecordBatch.from_arrays([pa.array((anchor[new][kept]).view(np.int64)), pa.array(np.bincount(which, times).astype(np.int64))], ["anchor", "times"])
 
@@ -73,16 +77,17 @@ def text_key(texts: pa.Array) -> pa.Array:
 
 def _cut(window: int):
     @F.arrow_udf("struct<text string, n_words long, n_removed long>")
-    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
-        """Each text without the words in windows that begin at the given words; other words keep what follows them."""
+    def cut(texts: pa.Array, stretches: pa.Array) -> pa.Array:
+        """Each text without the words in the given stretches of windows; other words keep what follows them."""
         out, words, removed = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for block in word_blocks(texts, WHITE_SPACE):
-            own = starts.slice(block.first, len(block))
+            own = stretches.slice(block.first, len(block))
             lengths = own.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            first = own.flatten().to_numpy(zero_copy_only=False) + np.repeat(block.bounds[:-1], lengths)
+            start, count = (part.to_numpy(zero_copy_only=False) for part in own.flatten().flatten())
+            first = start + np.repeat(block.bounds[:-1], lengths)
             edges = np.zeros(len(block.hashes) + 1, np.int64)
             np.add.at(edges, first, 1)
-            np.add.at(edges, first + window, -1)
+            np.add.at(edges, first + count - 1 + window, -1)
             gone = np.cumsum(edges)[:-1] > 0
             sizes = np.bincount(block.owner()[gone], minlength=len(block))
             raw = block.raw
@@ -101,34 +106,37 @@ def _cut(window: int):
 
 
 def repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
-    """text_key and starts: the first words of a text's windows that also occur elsewhere, in it or in another text."""
+    """text_key and stretches (start, count): so many windows from word `start` on also occur elsewhere, in the text or in another one."""
     texts = docs.select(F.col("text").cast("string").alias("text"))
     again = texts.mapInArrow(_count_anchors(window), "anchor long, times long").groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1")
-    slot = F.shiftrightunsigned("anchor", 64 - _TABLE_BITS)
-    found = again.select(slot.alias("slot")).groupBy(F.expr("bitmap_bucket_number(slot)").alias("part")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits")).toArrow()
-    table = np.zeros((2 + (1 << _TABLE_BITS) // 32768, 4096), np.uint8)
-    for part, bits in zip(found["part"].to_pylist(), found["bits"].to_pylist()):
-        table[part] = np.frombuffer(bits, np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(table.ravel())
+    shared = docs.sparkSession.sparkContext.broadcast(key_table(again, F.col("anchor")))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
         for batch in batches:
             for block in word_blocks(batch.column("text"), WHITE_SPACE):
                 first, anchor = anchors(block, window)
-                # Numbering of Spark's bitmaps: slot n > 0 is bit (n - 1) % 32768 of part 1 + (n - 1) / 32768; 0 is the first bit of part 0.
-                place = (anchor >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
-                place = np.where(place > 0, place - 1 + 32768, 0)
-                first = first[bits[place >> 3] >> (place & 7).astype(np.uint8) & 1 > 0]
+                known = may_have(shared.value, anchor)
+                first, anchor = first[known], anchor[known]
                 if len(first):
-                    text = block.owner()[first]
-                    hashes = range_hashes(block.hashes, first, first + window).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(_text_key(block)[text]), pa.array((first - block.bounds[text]).astype(np.int32))], ["window", "text_key", "start"])
-
-    texts.mapInArrow(candidates, "window long, text_key long, start int").write.parquet(at := fresh_dir(docs.sparkSession, "windows"))
-    windows = docs.sparkSession.read.parquet(at)
-    twice = windows.groupBy("window").count().where("count > 1").select("window")
-    return windows.join(twice, "window").groupBy("text_key", "start").agg(F.lit(1).alias("_")).groupBy("text_key").agg(F.collect_list("start").alias("starts"))
+                    owner, hashes = block.owner(), range_hashes(block.hashes, first, first + window)
+                    bounds = np.append(np.flatnonzero(_begins(first, anchor, owner)), len(first))
+                    at, text = first[bounds[:-1]], owner[first[bounds[:-1]]]
+                    columns = [range_hashes(hashes, bounds[:-1], bounds[1:]).view(np.int64), _text_key(block)[text], (at - block.bounds[text]).astype(np.int32), np.diff(bounds).astype(np.int32)]
+                    windows = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes.view(np.int64)))
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns), windows], ["stretch", "text_key", "start", "count", "windows"])
+
+    texts.mapInArrow(candidates, "stretch long, text_key long, start int, count int, windows array<long>").write.parquet(at := fresh_dir(docs.sparkSession, "windows"))
+    stretches = docs.sparkSession.read.parquet(at)
+    # Windows are compared once for each different stretch; a stretch that occurs again repeats all its windows.
+    different = stretches.groupBy("stretch").agg(F.count("*").alias("times"), F.first("windows").alias("windows"))
+    different.write.parquet(at := fresh_dir(docs.sparkSession, "stretches"))
+    different = docs.sparkSession.read.parquet(at)
+    whole = stretches.join(different.where("times > 1").select("stretch"), "stretch").select("text_key", "start", "count")
+    single = different.select("stretch", "times", F.posexplode("windows").alias("place", "window"))
+    twice = single.groupBy("window").agg(F.sum("times").alias("times")).where("times > 1").select("window")
+    parts = single.where("times = 1").join(twice, "window").select("stretch", "place")
+    parts = stretches.select("stretch", "text_key", "start").join(parts, "stretch").select("text_key", (F.col("start") + F.col("place")).alias("start"), F.lit(1).alias("count"))
+    return whole.union(parts).distinct().groupBy("text_key").agg(F.collect_list(F.struct("start", "count")).alias("stretches"))
 
 
 def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -142,5 +150,5 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
     held = docs.select(F.struct(*names).alias("_row"), F.col("text").cast("string").alias("_text")).withColumn("text_key", text_key("_text"))
-    found = held.join(repeated_windows(docs, window), "text_key", "left").select("_row", _cut(window)("_text", "starts").alias("_cut"))
+    found = held.join(repeated_windows(docs, window), "text_key", "left").select("_row", _cut(window)("_text", "stretches").alias("_cut"))
     return found.select(*(F.col("_cut.text" if c == "text" else f"_row.`{c}`").alias(c) for c in names), "_cut.n_words", "_cut.n_removed")
