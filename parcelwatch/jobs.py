@@ -362,7 +362,7 @@ def seller_buyer_link_etl(spark, tables_dir, bizdate=None, table_path: str | Non
     t = _t(spark, tables_dir)
     b = as_date(bizdate) if bizdate else default_bizdate(t)
     path = table_path or fresh_dir(spark, "links")
-    links.write_links(_edges(t, b, cfg), path)
+    links.write_links(_edges(t, b, cfg), path, b)
     return links.read_links(spark, path).where(F.col("ds") == b.strftime("%Y%m%d")).select(*links.LINK_COLUMNS)
 
 
@@ -406,7 +406,7 @@ def link_load_validation(spark, tables_dir, bizdate=None, loads: int = 4, table_
     t = _t(spark, tables_dir)
     path = table_path or fresh_dir(spark, "links")
     for b in _weekly_bizdates(t, bizdate, loads):
-        links.write_links(_edges(t, b, cfg), path)
+        links.write_links(_edges(t, b, cfg), path, b)
     return links.link_load_validation(links.read_links(spark, path), drop_pct, cfg)
 
 
@@ -417,7 +417,7 @@ def expired_link_partitions(spark, tables_dir, bizdate=None, loads: int = 4, tab
     path = table_path or fresh_dir(spark, "links")
     dates = _weekly_bizdates(t, bizdate, loads)
     for b in dates:
-        links.write_links(_edges(t, b, cfg), path)
+        links.write_links(_edges(t, b, cfg), path, b)
     a = as_date(as_of) if as_of else dates[-1]
     return links.expired_link_partitions(links.read_links(spark, path), a, lifetime_days, cfg)
 
@@ -436,7 +436,7 @@ def weekly_link_refresh(spark, tables_dir, bizdate=None, table_path: str | None
     edges = _edges(t, b, cfg)
     for attempt in range(1, attempts + 1):
         try:
-            links.write_links(edges, path)
+            links.write_links(edges, path, b)
             break
         except Exception:
             if attempt == attempts:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parcelwatch.session import work_dir
+
 
 def newest_per_key(df: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order_cols`` (compared in order).
@@ -58,11 +59,12 @@ def running_total(df: DataFrame, order_cols: Sequence[Column], value_col: str, o
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+    work_dir(spark)
+    # Boundaries are sampled, so the ranges are dealt out once and kept: both uses below see the same ones.
+    ranged = df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id()).checkpoint()
 
     totals = (
-        ranged.withColumn("_part", F.spark_partition_id())
-        .groupBy("_part")
+        ranged.groupBy("_part")
         .agg(F.sum(value_col).alias("_ptotal"), F.count(F.lit(1)).alias("_pcount"))
     )
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -77,26 +79,23 @@ def running_total(df: DataFrame, order_cols: Sequence[Column], value_col: str, o
         + [
             T.StructField("_local", T.LongType() if _is_integral(ranged, value_col) else T.DoubleType()),
             T.StructField("_lcount", T.LongType()),
-            T.StructField("_part", T.IntegerType()),
         ]
     )
 
     def local_sums(batches):
         carry, count = 0, 0
-        part = TaskContext.get().partitionId()
         for pdf in batches:
             vals = pdf[value_col].fillna(0)
             pdf = pdf.assign(
                 _local=vals.cumsum() + carry,
                 _lcount=pd.Series(range(count + 1, count + len(pdf) + 1), index=pdf.index, dtype="int64"),
-                _part=part,
             )
             if len(pdf):
                 carry = pdf["_local"].iloc[-1]
                 count += len(pdf)
             yield pdf
 
-    local = ranged.mapInPandas(local_sums, out_schema)
+    local = ranged.sortWithinPartitions("_part", *order_cols).mapInPandas(local_sums, out_schema)
     joined = local.join(F.broadcast(offsets), "_part")
     result = joined.withColumn(out_col, F.col("_local") + F.col("_off"))
     if count_col:

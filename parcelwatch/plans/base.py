@@ -56,15 +56,15 @@ def base_lines(order_lines: DataFrame, as_of: dt.date, cfg: Config = DEFAULT_CON
 
 def base_order_dataset(order_lines: DataFrame, checkouts: DataFrame, subsidies: DataFrame, parcels: DataFrame,
                        as_of: dt.date, cfg: Config = DEFAULT_CONFIG, subsidy_join: str = "inner") -> DataFrame:
-    """Line-level fact with device, subsidy and parcel attributes, summed over its 42 descriptive keys.
+    """Line-level fact with device, subsidy and parcel attributes: one row per line, checkout device and address.
 
     Lines join the checkout of the same buyer and order (checkouts that
     arrived in the window), their subsidy row (``subsidy_join='left'`` keeps
-    lines without one) and, optionally, their parcel.  The four money sums
-    count a line once per matching checkout and subsidy row.
+    lines without one) and, optionally, their parcel.  Rows that a source
+    delivered twice count once; a line's subsidy rows are added up.
     """
     end = as_of - dt.timedelta(days=1)
-    t = base_lines(order_lines, as_of, cfg).select(
+    t = base_lines(order_lines, as_of, cfg).distinct().select(
         F.date_format("fulfillment_create_date", "yyyy-MM-dd").alias("fulfillment_date"),
         F.weekofyear("fulfillment_create_date").alias("fulfillment_week"),
         F.weekofyear("delivery_date").alias("delivery_week"),
@@ -87,39 +87,26 @@ def base_order_dataset(order_lines: DataFrame, checkouts: DataFrame, subsidies:
     ).select(
         F.col("buyer_account_id").alias("buyer_id"), F.col("order_id").alias("order_number"),
         "buyer_device_id", "ip_address",
-    )
-    s = latest_snapshot(subsidies).select(
-        "order_number", "line_item_id",
-        usd("platform_discount_total").alias("platform_discount_usd"),
-        usd("platform_shipping_discount").alias("platform_shipping_discount_usd"),
+    ).distinct()
+    s = latest_snapshot(subsidies).distinct().groupBy("order_number", "line_item_id").agg(
+        money_sum(usd("platform_discount_total")).alias("platform_discount_usd"),
+        money_sum(usd("platform_shipping_discount")).alias("platform_shipping_discount_usd"),
     )
     p = current_parcels(parcels).select(
         "venture", F.col("order_reference_number").alias("order_number"), "tracking_number",
         "last_mile_courier_id", "last_mile_courier_name", "last_mile_hub_id", "last_mile_hub_name",
         "max_package_dimension_cm", "package_weight_kg", "chargeable_weight_kg",
-    )
+    ).distinct()
     joined = (
         t.join(c, ["buyer_id", "order_number"], "inner")
         .join(s, ["order_number", "line_item_id"], subsidy_join)
         .join(p, ["venture", "order_number", "tracking_number"], "left")
     )
-    keys = [
-        "fulfillment_date", "fulfillment_week", "delivery_week", "delivery_date", "ready_to_ship_date", "venture",
-        "seller_id", "shop_account_name", "seller_region_id", "buyer_id", "buyer_device_id", "ip_address",
-        "order_number", "line_item_id", "tracking_number", "sku_id", "product_sku", "product_name",
-        "deepest_category_name", "payment_method", "delivery_partner_name", "shipping_region_id",
-        "billing_region_id", "shipping_region_name", "billing_region_name", "shipping_sub_region_name",
-        "shipping_address", "exchange_rate", "gmv_usd", "paid_amount_usd", "paid_price_usd", "list_price_usd",
-        "shipping_fee_usd", "last_mile_courier_id", "last_mile_courier_name", "last_mile_hub_id",
-        "last_mile_hub_name", "max_package_dimension_cm", "package_weight_kg", "chargeable_weight_kg",
-        "seller_buyer_region_flag", "package_stage",
-    ]
-    return joined.groupBy(*keys).agg(
-        money_sum(F.col("gmv_usd")).alias("total_gmv_usd"),
-        money_sum(F.col("shipping_fee_usd")).alias("total_shipping_fee_usd"),
-        money_sum(F.col("platform_discount_usd")).alias("total_platform_discount_usd"),
-        money_sum(F.col("platform_shipping_discount_usd")).alias("total_platform_shipping_discount_usd"),
-    )
+    return joined.withColumns({
+        "total_gmv_usd": F.col("gmv_usd"), "total_shipping_fee_usd": F.col("shipping_fee_usd"),
+        "total_platform_discount_usd": F.col("platform_discount_usd"),
+        "total_platform_shipping_discount_usd": F.col("platform_shipping_discount_usd"),
+    }).drop("platform_discount_usd", "platform_shipping_discount_usd")
 
 
 def parcel_stage_counts(order_lines: DataFrame, as_of: dt.date, cfg: Config = DEFAULT_CONFIG) -> DataFrame:

@@ -18,10 +18,10 @@ from parcelwatch.plans.lines import current_parcels, partner_region_lines
 
 def parcel_max_dimension(parcels: DataFrame) -> DataFrame:
     """Largest side of each parcel of the current snapshot, by the original comparison chain."""
-    return current_parcels(parcels).select(
+    return current_parcels(parcels.distinct()).select(
         "tracking_number", "venture", "order_reference_number", "max_package_dimension_cm",
         "package_weight_kg", "chargeable_weight_kg",
-    ).distinct()
+    )
 
 
 def parcel_commission_economics(order_lines: DataFrame, parcels: DataFrame, as_of: dt.date,

@@ -12,7 +12,7 @@ from parcelwatch.functions import day_range, parcel_stage
 from parcelwatch.operators import streaks
 from parcelwatch.plans.lines import current_lines, window_start
 from parcelwatch.plans.sellers import flagged_sellers
-from parcelwatch.session import work_dir
+from parcelwatch.session import read_if_exists, work_dir
 
 HISTORY_COLUMNS = ["venture", "seller_id", "iso_year", "iso_week", "week_start", "total_packages", "fraud_score",
                    "fraud_class", "updated_as_of"]
@@ -198,11 +198,9 @@ def seller_flag_history_merge(spark: SparkSession, history_path: str, weekly: Da
     rerunning the same ``as_of`` rewrites the same rows.
     """
     work_dir(spark)  # the checkpoint below goes to the shared work folder
-    new = weekly_history_rows(weekly, as_of)
-    try:
-        old = spark.read.schema(history_schema()).parquet(history_path)
-    except Exception:
-        # No history yet: the first run starts from an empty table.
+    new = weekly_history_rows(weekly, as_of).checkpoint()
+    old = read_if_exists(spark, history_path, history_schema())
+    if old is None:  # the first run
         old = spark.createDataFrame([], history_schema())
     touched = new.select("week_start").distinct()
     old_touched = old.join(touched, "week_start", "left_semi")

@@ -337,7 +337,7 @@ def rider_package_concentration(order_lines: DataFrame, parcels: DataFrame, scor
     lines = scoped_lines(order_lines, as_of, cfg.base_days, cfg, paid=False).select(
         "venture", "order_number", "tracking_number", "seller_id", month_text("fulfillment_create_date").alias("month")
     )
-    p = latest_snapshot(parcels).where(F.col("last_mile_courier_id").isNotNull()).select(
+    p = latest_snapshot(parcels).select(
         "venture", F.col("order_reference_number").alias("order_number"), "tracking_number", "last_mile_courier_id"
     )
     flagged = flagged_sellers(scores, min_score).withColumn("_flagged", F.lit(True))
@@ -369,16 +369,16 @@ def rider_seller_pairs(order_lines: DataFrame, parcels: DataFrame, scores: DataF
     lines = scoped_lines(order_lines, as_of, cfg.base_days, cfg, paid=False).select(
         "venture", "order_number", "tracking_number", "seller_id", month_text("fulfillment_create_date").alias("month")
     )
-    p = latest_snapshot(parcels).where(F.col("last_mile_courier_id").isNotNull()).select(
+    p = latest_snapshot(parcels).select(
         "venture", F.col("order_reference_number").alias("order_number"), "tracking_number", "last_mile_courier_id"
     )
     flagged = scores.where(F.col("fraud_score") >= min_score).groupBy(*keys).agg(
         F.max("fraud_score").alias("fraud_score")
     )
     carried = lines.join(flagged.select(*keys), keys, "left_semi").join(
-        p, ["venture", "order_number", "tracking_number"], "inner"
+        p, ["venture", "order_number", "tracking_number"], "left"
     )
-    pair = carried.groupBy(*keys, "last_mile_courier_id").agg(F.countDistinct("tracking_number").alias("pair_packages"))
+    pair = carried.where(F.col("last_mile_courier_id").isNotNull()).groupBy(*keys, "last_mile_courier_id").agg(F.countDistinct("tracking_number").alias("pair_packages"))
     total = carried.groupBy(*keys).agg(
         F.countDistinct("tracking_number").alias("seller_packages"),
         F.countDistinct("last_mile_courier_id").alias("riders"),

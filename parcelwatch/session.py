@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Settings the jobs assume; all are standard Spark SQL options.
 RECOMMENDED_CONF = {
@@ -52,6 +54,16 @@ def work_dir(spark: SparkSession) -> str:
     return d
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """The Parquet table at a path, or None if there is none; any other fault is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused sub-folder of the work folder for one run; Spark creates it on first write."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"

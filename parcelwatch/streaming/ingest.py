@@ -1,10 +1,8 @@
 """Landing event logs continuously: validate, quarantine, drop redeliveries, partition by arrival hour.
 
-Exact redeliveries carry the same arrival hour (``ds``), so duplicates are
-removed with ``dropDuplicatesWithinWatermark`` under a watermark on that
-hour: the dedupe state only covers the last few hours, however long the
-stream runs.  Good and bad rows go to two file sinks, each exactly-once
-through its own checkpoint.
+Exact redeliveries carry the same arrival hour (``ds``), so each micro-batch
+is compared with what has landed in the hours that it touches.  No row is too
+late to land, a replayed batch adds nothing, and the stream keeps no state.
 """
 
 from __future__ import annotations
@@ -13,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from parcelwatch.session import read_if_exists
 from parcelwatch.sources import split_valid
 
 CHECKOUT_COLUMNS = ["order_id", "ds", "created_at", "buyer_account_id", "buyer_device_id", "device_fingerprint",
@@ -31,42 +30,46 @@ def _split(stream: DataFrame, required: list[str]) -> tuple[DataFrame, DataFrame
     return split_valid(stream, rules)
 
 
-def _dedupe(good: DataFrame, columns: list[str], delay: str) -> DataFrame:
-    g = good.withColumn("_arrival", F.to_timestamp("ds", "yyyyMMddHH")).withWatermark("_arrival", delay)
-    return g.dropDuplicatesWithinWatermark(columns).drop("_arrival")
-
-
-def checkout_ingest(stream: DataFrame, delay: str = "2 hours") -> tuple[DataFrame, DataFrame]:
+def checkout_ingest(stream: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(landed rows, quarantined rows) of a checkout event stream.
 
     Landed rows get ``arrival_date`` (date of the arrival hour) and ``late``
     (arrived more than one day after ``created_at``).
     """
     good, bad = _split(stream.select(*CHECKOUT_COLUMNS), ["order_id", "buyer_account_id", "created_at"])
-    landed = _dedupe(good, CHECKOUT_COLUMNS, delay)
     arrival = F.to_date(F.substring("ds", 1, 8), "yyyyMMdd")
-    landed = landed.withColumn("arrival_date", arrival).withColumn(
+    landed = good.withColumn("arrival_date", arrival).withColumn(
         "late", arrival > F.date_add(F.to_date("created_at"), 1)
     )
     return landed, bad
 
 
-def login_ingest(stream: DataFrame, delay: str = "2 hours") -> tuple[DataFrame, DataFrame]:
+def login_ingest(stream: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(landed rows, quarantined rows) of an app login stream; ``venture`` is the folded market code."""
     good, bad = _split(stream.select(*LOGIN_COLUMNS), ["user_id", "login_at"])
-    landed = _dedupe(good, LOGIN_COLUMNS, delay).withColumn("venture", F.upper(F.trim(F.col("venture_code"))))
+    landed = good.withColumn("venture", F.upper(F.trim(F.col("venture_code"))))
     return landed, bad
 
 
+def landing_writer(table_path: str):
+    """A ``foreachBatch`` function that appends the rows of a micro-batch which haven't landed yet."""
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        landed = read_if_exists(batch.sparkSession, table_path, batch.schema)
+        if landed is not None:
+            hours = batch.select("ds").distinct()
+            batch = batch.subtract(landed.join(hours, "ds", "left_semi").select(batch.columns))
+        batch.distinct().write.mode("append").partitionBy("ds").parquet(table_path)
+
+    return land
+
+
 def start_ingest(landed: DataFrame, bad: DataFrame, table_path: str, quarantine_path: str, checkpoint: str,
                  available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the two file sinks: the table partitioned by ``ds`` and the quarantine."""
-    def start(df, path, name, partition):
-        w = df.writeStream.format("parquet").option("path", path).option(
-            "checkpointLocation", f"{checkpoint}/{name}").outputMode("append")
-        if partition:
-            w = w.partitionBy("ds")
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-        return w.start()
-
-    return start(landed, table_path, "landed", True), start(bad, quarantine_path, "quarantine", False)
+    """Start the two queries: the table partitioned by ``ds``, and the quarantine."""
+    def start(writer, name):
+        writer = writer.option("checkpointLocation", f"{checkpoint}/{name}").outputMode("append")
+        return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+    quarantine = bad.writeStream.format("parquet").option("path", quarantine_path)
+    return start(landed.writeStream.foreachBatch(landing_writer(table_path)), "landed"), start(quarantine, "quarantine")

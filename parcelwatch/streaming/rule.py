@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelwatch.config import DEFAULT_CONFIG, Config
 from parcelwatch.plans import rule
+from parcelwatch.session import read_if_exists
 from parcelwatch.streaming.common import event_time
 
 
@@ -124,12 +125,10 @@ def rule_from_lines_writer(out_dir: str, seller_profiles: DataFrame, cfg: Config
                 return
             key = F.struct("order_ts", "order_number")
             batch_first = orders.groupBy("buyer_id").agg(F.min(key).alias("first"))
-            try:
-                known = spark.read.parquet(buyers_path).join(batch_first.select("buyer_id"), "buyer_id", "left_semi")
+            candidates, known = batch_first, read_if_exists(spark, buyers_path, batch_first.schema)
+            if known is not None:
+                known = known.join(batch_first.select("buyer_id"), "buyer_id", "left_semi")
                 candidates = batch_first.unionByName(known.select("buyer_id", "first"))
-            except Exception:
-                # First batch: no earlier orders yet.
-                candidates = batch_first
             first = candidates.groupBy("buyer_id").agg(F.min("first").alias("first"))
             typed = orders.join(first, "buyer_id", "left").withColumn(
                 "buyer_type",

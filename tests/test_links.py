@@ -54,7 +54,7 @@ def test_rerun_is_idempotent_and_keeps_other_partitions(spark, sf01, tmp_path):
     t = Tables(spark, sf01)
     biz = jobs.default_bizdate(t)
     earlier = biz - dt.timedelta(days=7)
-    links.write_links(links.seller_buyer_link_edges(t.device_logins, t.seller_accounts, t.checkouts, earlier), path)
+    links.write_links(links.seller_buyer_link_edges(t.device_logins, t.seller_accounts, t.checkouts, earlier), path, earlier)
     before_other = sorted(links.read_links(spark, path).collect())
     first = jobs.seller_buyer_link_etl(spark, sf01, bizdate=biz, table_path=path)
     rows1 = sorted(first.collect())

@@ -48,7 +48,7 @@ def test_rider_seller_pairs_on_built_rows(spark):
         ("MARKET_CODE_1", "2026-03", 1, "R1", 3, 4, 2, 75.0, 5),
         ("MARKET_CODE_1", "2026-03", 2, "R3", 1, 2, 2, 50.0, 4),
         ("MARKET_CODE_1", "2026-03", 2, "R4", 1, 2, 2, 50.0, 4),
-        ("MARKET_CODE_1", "2026-03", 4, "R5", 1, 1, 1, 100.0, 4),
+        ("MARKET_CODE_1", "2026-03", 4, "R5", 1, 2, 1, 50.0, 4),
     ]
     stricter = sellers.rider_seller_pairs(lines(spark, line_rows), parcels(spark, parcel_rows), scores, AS_OF,
                                           min_score=5, min_share_pct=80.0)
