@@ -24,17 +24,21 @@ from parcelwatch.llm.text import text_blocks
 _FOLD = np.array([b | 32 if b < 0x80 and chr(b).isalpha() else b if b >= 0x80 else 32 for b in range(256)], np.int32)
 _LONGEST = 3
 _ROWS = 256
+_STRIDE = 1 << 17
 
 
 def _codes(raw: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(text, code) of all n-grams, one length after the other; codes of different lengths differ."""
-    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    byte = code = _FOLD[raw]
-    yield owner, code
-    for size in range(2, _LONGEST + 1):
-        code = code[:-1] << 8 | byte[size - 1 :]
-        inside = owner[size - 1 :] == owner[: len(code)]
-        yield owner[: len(code)][inside], code[inside] + (1 << 8 * (size - 1) if size < _LONGEST else 0)
+    """(text, code) of all n-grams, some of them at a time; codes of different lengths differ."""
+    text = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
+    for lo in range(0, len(raw), _STRIDE):  # a long text needs no more memory than a short one
+        part = slice(lo, lo + _STRIDE + _LONGEST - 1)
+        owner, byte = text[part], _FOLD[raw[part]]
+        code = byte
+        yield owner, code
+        for size in range(2, _LONGEST + 1):
+            code = code[:-1] << 8 | byte[size - 1 :]
+            inside = owner[size - 1 :] == owner[: len(code)]
+            yield owner[: len(code)][inside], code[inside] + (1 << 8 * (size - 1) if size < _LONGEST else 0)
 
 
 @dataclass
@@ -75,7 +79,7 @@ def train_model(texts: pa.Array, labels: list[str], landmarks: int = 96, ridge:
     for _, raw, bounds in text_blocks(marks):
         for _, code in _codes(raw, bounds):
             known[code] = True
-    columns = np.where(known, np.cumsum(known) - 1, known.sum()).astype(np.int32)
+    columns = np.where(known, np.cumsum(known) - 1, known.sum()).astype(np.int16 if known.sum() < 1 << 15 else np.int32)
     model = LanguageModel(languages.tolist(), columns, np.zeros((0, int(known.sum())), np.float32), np.zeros((0, len(languages)), np.float32))
     rows = lambda part: np.concatenate([model.presence(raw, bounds) for lo in range(0, len(part), _ROWS) for _, raw, bounds in text_blocks(part.slice(lo, _ROWS))])
     model.landmarks = rows(marks)

@@ -52,7 +52,7 @@ def _maybe_space(raw: np.ndarray) -> np.ndarray:
     return found
 
 
-def encode_texts(encoding: tiktoken.Encoding, texts: pa.Array, block_bytes: int = 16 << 20) -> Iterator[np.ndarray]:
+def encode_texts(encoding: tiktoken.Encoding, texts: pa.Array, block_bytes: int = 4 << 20) -> Iterator[np.ndarray]:
     """The ids of each text; null is an empty text.
 
     Texts are cut before single spaces between visible characters, which no
@@ -171,7 +171,7 @@ class Packer:
         return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], names)
 
 
-def pack_documents(docs: DataFrame, ranks_path: str, size: int = 1024, open_windows: int = 64, end_id: int = 0, cut_gap: int = 16, batch_texts: int = 8192) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks_path: str, size: int = 1024, open_windows: int = 64, end_id: int = 0, cut_gap: int = 16, batch_texts: int = 2048) -> DataFrame:
     """One row per piece of a document: where it begins in the document and in which sequence it stands.
 
     Each id, the end id after every document included, is in exactly one piece.

@@ -1,7 +1,7 @@
 """Words of whole Arrow batches as numpy arrays, without a Python loop over words.
 
 A batch's texts lie in one UTF-8 buffer.  Words, their 64-bit hashes and the
-hashes of word windows come from prefix sums over that buffer, a block of a
+hashes of word windows come from prefix sums over that buffer, a block of half a
 megabyte at a time, so memory doesn't grow with the batch.
 """
 
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 5
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 
