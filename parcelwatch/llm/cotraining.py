@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelwatch.llm.samples import bounded_sample
-from parcelwatch.llm.text import WHITE_SPACE, distinct, mix, word_blocks
+from parcelwatch.llm.text import WHITE_SPACE, distinct, mix, use_small_batches, word_blocks
 
 _META_SLOTS = 64
 _CLASSES = [lambda c: c.isupper(), lambda c: c.islower(), lambda c: c.isdigit(), lambda c: c == "\n", lambda c: c in "|", lambda c: c in "!?", lambda c: c in ".,;:", lambda c: c.isprintable() and not c.isalnum() and c not in " |!?.,;:", lambda c: ord(c) >= 0x80]
@@ -155,6 +155,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None, columns: list[str
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), metadata_view(columns, length).alias("meta"))
     if model is None:
         return rows.select("doc_id", F.lit(0.5).alias("quality_score"))
+    use_small_batches(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

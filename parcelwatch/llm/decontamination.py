@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwatch.llm.text import NOT_ALPHANUMERIC, Words, word_blocks
+from parcelwatch.llm.text import NOT_ALPHANUMERIC, Words, use_small_batches, word_blocks
 
 MATCHES = "row long, doc_id long, n_words long, hits binary, items array<string>"
 
@@ -92,6 +92,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13, b
     block_bytes: so much benchmark text is held by a task at a time; a larger
     benchmark is taken in several blocks, each against all documents.
     """
+    use_small_batches(docs)
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).where("item_id is not null and text is not null").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = 1 + size // block_bytes

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwatch.llm.samples import bounded_sample
-from parcelwatch.llm.text import text_blocks
+from parcelwatch.llm.text import text_blocks, use_small_batches
 
 #: Lower case for A-Z; all other ASCII but a-z counts as a space.
 _FOLD = np.array([b | 32 if b < 0x80 and chr(b).isalpha() else b if b >= 0x80 else 32 for b in range(256)], np.int32)
@@ -107,6 +107,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -
     Repeated rows are judged each for itself, and columns named lang_pred or
     score are replaced.  Without a model every text is `und`.
     """
+    use_small_batches(docs)
     names, shared = [c for c in docs.columns if c not in ("lang_pred", "score")], docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<best int, score double>")

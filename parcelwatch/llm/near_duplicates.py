@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelwatch.llm.filters import key_table, may_have
-from parcelwatch.llm.text import WHITE_SPACE, Words, distinct, mix, range_hashes, word_blocks
+from parcelwatch.llm.text import WHITE_SPACE, Words, distinct, mix, range_hashes, use_small_batches, word_blocks
 from parcelwatch.session import fresh_dir
 
 SLOTS = 64
@@ -188,6 +188,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, nei
     neighbours: with how many next members of a band each one is compared.
     slack: candidates whose estimated similarity is lower by more than this aren't verified.
     """
+    use_small_batches(docs)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = _kept(docs.mapInArrow(_sign, "doc_id long, key binary, bands array<long>, sketch binary"), "signatures")
     texts = signed.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwatch.llm.text import BLOCK_BYTES, BYTE_CODES, WHITE_SPACE, distinct, flat_ranges, range_hashes, text_blocks
+from parcelwatch.llm.text import BLOCK_BYTES, BYTE_CODES, WHITE_SPACE, distinct, flat_ranges, range_hashes, text_blocks, use_small_batches
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 #: How a text is split before byte pairs are merged.
@@ -196,4 +196,5 @@ def pack_documents(docs: DataFrame, ranks_path: str, size: int = 1024, open_wind
         packer.finish()
         yield packer.take()
 
+    use_small_batches(docs)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pack, PIECES)

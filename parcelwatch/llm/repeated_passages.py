@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from parcelwatch.llm.filters import key_table, may_have
-from parcelwatch.llm.text import WHITE_SPACE, Words, distinct, flat_ranges, mix, range_hashes, word_blocks
+from parcelwatch.llm.text import WHITE_SPACE, Words, distinct, flat_ranges, mix, range_hashes, use_small_batches, word_blocks
 from parcelwatch.session import fresh_dir
 
 _ANCHOR = 8
@@ -107,6 +107,7 @@ def _cut(window: int):
 
 def repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
     """text_key and stretches (start, count): so many windows from word `start` on also occur elsewhere, in the text or in another one."""
+    use_small_batches(docs)
     texts = docs.select(F.col("text").cast("string").alias("text"))
     again = texts.mapInArrow(_count_anchors(window), "anchor long, times long").groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1")
     shared = docs.sparkSession.sparkContext.broadcast(key_table(again, F.col("anchor")))

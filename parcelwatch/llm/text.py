@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 BLOCK_BYTES = 1 << 19
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 5
@@ -55,6 +56,11 @@ def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.n
     return mix((sums[end] - sums[start]) * _powers_of(_INVERSE, len(values) + 1)[start])
 
 
+def use_small_batches(docs: DataFrame, rows: int = 1000) -> None:
+    """Have the session hand texts to Python so many at a time; a tenth of Spark's default, which suits short rows."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def flat_ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The numbers start, start + 1, ... of each range, one range after the other."""
     return np.repeat(start - (np.cumsum(length) - length), length) + np.arange(length.sum())

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwatch.llm.samples import bounded_sample
-from parcelwatch.llm.text import BYTE_CODES, LOWER, NOT_ALPHANUMERIC, Words, distinct, range_hashes, word_blocks
+from parcelwatch.llm.text import BYTE_CODES, LOWER, NOT_ALPHANUMERIC, Words, distinct, range_hashes, use_small_batches, word_blocks
 
 #: Lengths in bytes of the character n-grams that describe a word beside itself.
 GRAMS = (4, 5, 6)
@@ -258,6 +258,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Only doc_id and text are read, repeated rows are scored each for itself,
     and an empty table gives no rows.
     """
+    use_small_batches(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
