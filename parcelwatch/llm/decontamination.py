@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from parcelwatch.llm.text import NOT_ALPHANUMERIC, Words, use_small_batches, word_blocks
 
-MATCHES = "row long, doc_id long, n_words long, hits binary, items array<string>"
+MATCHES = "row long, doc_id long, n_words long, n_hit long, hits binary, items array<string>"
 
 
 class ItemWindows:
@@ -110,25 +110,26 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13, b
             item_ids, texts = windows.value
             index = ItemWindows(item_ids, pa.array(texts, pa.string()), window)
             for batch in batches:
-                hits, items_of, n_words = [], [], []
+                hits, n_hit, items_of, n_words = [], [], [], []
                 for block in word_blocks(batch.column("text"), NOT_ALPHANUMERIC, lower=True):
                     start, which, covered = index.find(block)
                     owners: dict[int, set[str]] = {}
                     for doc, w in zip((np.searchsorted(block.bounds, start, "right") - 1).tolist(), which.tolist()):
                         owners.setdefault(doc, set()).update(index.owners[w])
                     n_words += block.counts().tolist()
+                    n_hit += np.bincount(block.owner()[covered], minlength=len(block)).tolist()
                     items_of += [sorted(owners.get(i, ())) for i in range(len(block))]
                     hits += [_spans(covered[block.bounds[i] : block.bounds[i + 1]]) if i in owners else b"" for i in range(len(block))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("row"), batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(hits, pa.binary()), pa.array(items_of, pa.list_(pa.string()))],
-                    ["row", "doc_id", "n_words", "hits", "items"],
+                    [batch.column("row"), batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(hits, pa.binary()), pa.array(items_of, pa.list_(pa.string()))],
+                    ["row", "doc_id", "n_words", "n_hit", "hits", "items"],
                 )
 
         found.append(docs.mapInArrow(match, MATCHES))
-    if n_blocks > 1:
-        merged = reduce(DataFrame.unionAll, found).groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.collect_list("hits").alias("hits"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    else:
-        merged = found[0].withColumn("hits", F.array("hits"))
+    if n_blocks == 1:
+        return found[0].select("doc_id", "n_words", "n_hit", "items")
+    # Windows of different blocks may cover the same words.
+    merged = reduce(DataFrame.unionAll, found).groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.collect_list("hits").alias("hits"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
     return merged.mapInArrow(_count_hits, "doc_id long, n_words long, n_hit long, items array<string>")
 
 
