@@ -102,7 +102,7 @@ def _cut(window: int):
         kept = pa.array([None if null else text for null, text in zip(texts.is_null().to_pylist(), out)], pa.string())
         return pa.StructArray.from_arrays([kept, pa.array(np.concatenate(words)), pa.array(np.concatenate(removed))], ["text", "n_words", "n_removed"])
 
-    return cut
+    return cut.asNondeterministic()  # else Spark runs it once more for a filter on what it returns
 
 
 def repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
