@@ -9,10 +9,12 @@ documents agree in a slot with the probability of their weighted Jaccard
 similarity.
 
 Documents that agree in a band of slots are candidates.  In every band each
-member is compared with the one that shares most bands with others, and with
-the few next to it in the order of further slots, so the work grows with the
-members of a group, not with its pairs.  Candidates whose signatures agree are
-verified shingle by shingle, and groups are the connected components of links.
+member is first compared with the one that shares most bands with others, and
+with the few next to it in the order of further slots.  This links most groups
+at little cost.  Where a band's members are then still in different groups, all
+pairs across groups that can be similar enough are found by their rarest
+shingles: of these, near-copies always share one.  Candidates are verified
+shingle by shingle, and groups are the connected components of links.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ SLOTS = 64
 #: Slots of a short band, and how many of these a long band spans; there are as many long ones.
 _BAND = 4
 _LONG = 2
+#: Shingles are counted in 2**20 counters, to know the rare ones.
+_COUNTER_BITS = 20
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -127,6 +131,50 @@ def _first_texts(wanted):
     return select
 
 
+def _count_shingles(wanted, size: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << _COUNTER_BITS, np.int64)
+        for batch in _first_texts(wanted)(batches):
+            for block in word_blocks(batch.column("text"), WHITE_SPACE):
+                seen += np.bincount(_counter(shingles(block, size)[1]), minlength=len(seen))
+        used = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], ["counter", "seen"])
+
+    return count
+
+
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)
+
+
+def rarest(block: Words, seen: np.ndarray, similarity: float, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rarest shingles of each text, rarest first: (total of each text, how many of them are given, their hashes).
+
+    A shingle that occurs n times counts as n different ones.  Of two texts that
+    are similar enough, both have their rarest common shingle among these.
+    """
+    owner, hashes, counts = shingles(block, size)
+    element = np.repeat(np.arange(len(owner)), counts)
+    turn = np.arange(len(element)) - np.repeat(np.cumsum(counts) - counts, counts)
+    single, text = mix(hashes[element] + turn.astype(np.uint64) * _GOLDEN), owner[element]
+    order = np.lexsort((single, seen[_counter(hashes)][element], text))
+    total = np.bincount(text, minlength=len(block))
+    given = np.where(total > 0, total - np.ceil(similarity * total - 1e-6).astype(np.int64) + 1, 0).clip(0, total)
+    place = np.arange(len(order)) - np.repeat(np.cumsum(total) - total, total)
+    return total, given, single[order][place < np.repeat(given, total)]
+
+
+def _rarest(wanted, seen, similarity: float, size: int):
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _first_texts(wanted)(batches):
+            for block in word_blocks(batch.column("text"), WHITE_SPACE):
+                total, given, found = rarest(block, seen.value, similarity, size)
+                bounds = pa.array(np.append(0, np.cumsum(given)), pa.int32())
+                yield pa.RecordBatch.from_arrays([batch.column("key").slice(block.first, len(block)), pa.array(total), pa.ListArray.from_arrays(bounds, pa.array(found.view(np.int64)))], ["key", "total", "rare"])
+
+    return select
+
+
 def _alike(least: float):
     """Keep pairs whose sketches agree in at least this share of slots."""
 
@@ -156,6 +204,47 @@ def _kept(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(at)
 
 
+def _filter_of(keys: DataFrame):
+    """For all tasks: a table that tells most texts that aren't among these keys."""
+    first_half = F.conv(F.hex(F.substring("key", 1, 8)), 16, -10).cast("long")
+    return keys.sparkSession.sparkContext.broadcast(key_table(keys, first_half))
+
+
+def _links(docs: DataFrame, pairs: DataFrame, similarity: float, size: int) -> DataFrame:
+    """The pairs whose texts are near-copies."""
+    wanted = _filter_of(pairs.select("key").union(pairs.select("other")))
+    held = _kept(docs.mapInArrow(_first_texts(wanted), "key binary, text string").dropDuplicates(["key"]), "candidates")
+    other = held.select(F.col("key").alias("other"), F.col("text").alias("other_text"))
+    return pairs.join(held, "key").join(other, "other").select("key", "other", "text", "other_text").mapInArrow(_verify(similarity, size), "key binary, other binary")
+
+
+def pairs_across(docs: DataFrame, groups: DataFrame, similarity: float, size: int) -> DataFrame:
+    """key and other of all texts in different groups that can be near-copies; groups has key and group (a number).
+
+    The rarest common shingle of near-copies stands so early in both texts' order
+    that enough others can follow; in the smaller text that is earlier still.
+    """
+    wanted = _filter_of(groups)
+    found = docs.mapInArrow(_count_shingles(wanted, size), "counter long, seen long").groupBy("counter").agg(F.sum("seen").alias("seen")).toArrow()
+    seen = np.zeros(1 << _COUNTER_BITS, np.int64)
+    seen[found["counter"].to_numpy()] = found["seen"].to_numpy()
+    seen = docs.sparkSession.sparkContext.broadcast(seen)
+    texts = docs.mapInArrow(_rarest(wanted, seen, similarity, size), "key binary, total long, rare array<long>").dropDuplicates(["key"])
+    share = similarity / (1 + similarity)
+    rows = texts.join(groups, "key").select("key", "group", "total", F.posexplode("rare").alias("place", "shingle"))
+    rows = _kept(rows.withColumn("early", F.expr(f"total - place >= {2 * share} * total - 1e-6")), "shingles")
+
+    # Members of a shingle's largest group needn't meet each other.
+    kinds = rows.groupBy("shingle", "group").agg(F.count("*").alias("members"), F.max("early").alias("early"))
+    kinds = kinds.groupBy("shingle").agg(F.max(F.struct("members", "group")).alias("main"), F.count("*").alias("kinds"), F.max("early").alias("any"))
+    rows = _kept(rows.join(kinds.where("kinds > 1 and any"), "shingle").select(*rows.columns, (F.col("group") == F.col("main.group")).alias("main")), "shingles")
+    meet = F.expr(f"""a.shingle = b.shingle and a.group != b.group and (a.total < b.total or a.total = b.total and a.key < b.key)
+        and least(a.total - a.place, b.total - b.place) >= {share} * (a.total + b.total) - 1e-6""")
+    sides = ((rows.where("early and not main"), rows), (rows.where("early and main"), rows.where("not main")))
+    first, second = (a.alias("a").join(b.alias("b"), meet).select("a.key", F.col("b.key").alias("other")) for a, b in sides)
+    return _kept(first.union(second).distinct(), "pairs")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """key and group (the least key that it is connected with) from links between key and other.
 
@@ -185,8 +274,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, nei
     with their doc_id.  Only doc_id and text are read; repeated rows are copies;
     an empty table gives no rows.
 
-    neighbours: with how many next members of a band each one is compared.
-    slack: candidates whose estimated similarity is lower by more than this aren't verified.
+    neighbours: with how many next members of a band each one is compared at first.
+    slack: of these candidates, those whose estimated similarity is lower by more than this aren't verified.
     """
     use_small_batches(docs)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -211,13 +300,15 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, nei
     pairs = to_hub.union(to_next).where("key != other").mapInArrow(_alike(similarity - slack), "key binary, other binary")
     pairs = _kept(pairs.select(F.least("key", "other").alias("key"), F.greatest("key", "other").alias("other")).distinct(), "pairs")
 
-    first_half = F.conv(F.hex(F.substring("key", 1, 8)), 16, -10).cast("long")
-    wanted = docs.sparkSession.sparkContext.broadcast(key_table(pairs.select("key").union(pairs.select("other")), first_half))
-    held = _kept(docs.mapInArrow(_first_texts(wanted), "key binary, text string").dropDuplicates(["key"]), "candidates")
-    other = held.select(F.col("key").alias("other"), F.col("text").alias("other_text"))
-    links = pairs.join(held, "key").join(other, "other").select("key", "other", "text", "other_text").mapInArrow(_verify(similarity, size), "key binary, other binary")
+    # Bands whose members are still in different groups: there, all that can be near-copies are compared.
+    grouped = connected_components(_links(docs, pairs, similarity, size))
+    tagged = shared.select("key", "band").join(grouped, "key", "left").select("key", "band", F.xxhash64(F.coalesce("group", "key")).alias("group"))
+    mixed = tagged.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("greatest")).where("least != greatest")
+    apart = _kept(tagged.join(mixed, "band").select("key", "group").distinct(), "apart")
+    links = _links(docs, pairs_across(docs, apart, similarity, size), similarity, size)
+    grouped = connected_components(grouped.select("key", F.col("group").alias("other")).union(links))
 
-    groups = texts.select("key", "first_id").join(connected_components(links), "key", "left").withColumn("group", F.coalesce("group", "key"))
+    groups = texts.select("key", "first_id").join(grouped, "key", "left").withColumn("group", F.coalesce("group", "key"))
     least = groups.groupBy("group").agg(F.min("first_id").alias("class_id"))
     classes = groups.join(least, "group").select("key", "class_id")
     return signed.select("doc_id", "key").join(classes, "key", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))

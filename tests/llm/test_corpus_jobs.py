@@ -61,6 +61,28 @@ def test_near_duplicate_classes(docs):
     assert left.columns == docs.columns and {row.doc_id for row in left.collect()} == {None, *range(16)} - {3, 9, 11}
 
 
+def test_near_copies_in_a_large_group_equal_brute_force(spark):
+    """Made-up copies of one form, too different to be near-copies of most others; each has a partner with three other words."""
+    rng, texts = np.random.default_rng(5), []
+    for i in range(800):
+        at = rng.permutation(np.arange(2, 148, 5))[:6]
+        for changed in (at[:3], at):
+            texts.append(" ".join(f"new{i}" if k in changed else f"form{k}" for k in range(150)))
+    shingles = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(words_of, texts)]
+    number = {x: k for k, x in enumerate(set().union(*shingles))}
+    has = np.zeros((len(texts), len(number)), np.float32)
+    for row, own in zip(has, shingles):
+        row[[number[x] for x in own]] = 1
+    common = has @ has.T
+    near = common / (has.sum(1)[:, None] + has.sum(1) - common) >= 0.8
+    least = np.arange(len(texts))
+    while (least != (now := np.where(near, least, len(texts)).min(1))).any():
+        least = now
+    assert 600 < len(set(least)) < 800
+    got = near_duplicates.near_duplicates(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert {row.doc_id: row.class_id for row in got} == dict(enumerate(least.tolist()))
+
+
 def test_weighted_signatures_are_unbiased():
     text = lambda pair, counts: " ".join(f"t{k} u{pair} v w x" for k, n in enumerate(counts) for _ in range(n))
     rng = np.random.default_rng(1)
