@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwatch.llm import cotraining, decontamination, language, near_duplicates, packing, ppm, quality_rules, repeated_passages, toxicity, urls
+from parcelwatch.llm import cotraining, decontamination, fingerprints, language, near_duplicates, packing, ppm, quality_rules, repeated_passages, toxicity, urls, whitening
 from parcelwatch.llm.samples import labelled_sample, remainder
 
 #: Rules that a data team has set by hand for the sites of its crawl.
@@ -93,3 +93,16 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents hold passages of benchmark items, and of how many."""
     found = decontamination.benchmark_matches(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), decontamination.items_digest().alias("items_sha256"), decontamination.is_contaminated().alias("contaminated"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's 32 first principal components, scaled to unit variance, one row for each."""
+    white, fit = whitening.whiten(_table(spark, tables_dir, "embeddings"))
+    explained = F.get(F.array(*map(F.lit, fit["explained"])).cast("array<double>"), F.col("component") - 1)
+    rows = white.select("vec_id", "deviation", F.posexplode("whitened").alias("component", "whitened")).withColumn("component", F.col("component") + 1)
+    return rows.select("vec_id", "component", F.lit(fit["n"]).cast("long").alias("n"), "deviation", "whitened", explained.alias("explained"), F.lit(fit["identity_error"]).alias("identity_error"))
+
+
+def fingerprint_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fingerprint and the component of nearly equal ones that it belongs to."""
+    return fingerprints.similar_fingerprints(_table(spark, tables_dir, "documents"))
