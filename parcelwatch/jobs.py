@@ -363,7 +363,7 @@ def seller_buyer_link_etl(spark, tables_dir, bizdate=None, table_path: str | Non
     b = as_date(bizdate) if bizdate else default_bizdate(t)
     path = table_path or fresh_dir(spark, "links")
     links.write_links(_edges(t, b, cfg), path, b)
-    return links.read_links(spark, path).where(F.col("ds") == b.strftime("%Y%m%d")).select(*links.LINK_COLUMNS)
+    return links.read_links(spark, path, [b.strftime("%Y%m%d")])
 
 
 def seller_buyer_links_as_written(spark, tables_dir, bizdate=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -407,7 +407,7 @@ def link_load_validation(spark, tables_dir, bizdate=None, loads: int = 4, table_
     path = table_path or fresh_dir(spark, "links")
     for b in _weekly_bizdates(t, bizdate, loads):
         links.write_links(_edges(t, b, cfg), path, b)
-    return links.link_load_validation(links.read_links(spark, path), drop_pct, cfg)
+    return links.link_load_validation(links.link_partitions(spark, path), drop_pct, cfg)
 
 
 def expired_link_partitions(spark, tables_dir, bizdate=None, loads: int = 4, table_path: str | None = None,
@@ -419,16 +419,15 @@ def expired_link_partitions(spark, tables_dir, bizdate=None, loads: int = 4, tab
     for b in dates:
         links.write_links(_edges(t, b, cfg), path, b)
     a = as_date(as_of) if as_of else dates[-1]
-    return links.expired_link_partitions(links.read_links(spark, path), a, lifetime_days, cfg)
+    return links.expired_link_partitions(links.link_partitions(spark, path), a, lifetime_days, cfg)
 
 
 def weekly_link_refresh(spark, tables_dir, bizdate=None, table_path: str | None = None, attempts: int = 3,
                         cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """The scheduled weekly run: build, write (retrying up to ``attempts`` times), validate, list expired.
 
-    The write replaces only this ``ds``'s partitions, so an attempt that
-    failed leaves the table as it was and the next attempt gives the same
-    result.  Returns one row per market of the new partition.
+    New edges are published once all are written, so an attempt that failed
+    leaves the table as it was and the next attempt gives the same result.  Returns one row per market of the new partition.
     """
     t = _t(spark, tables_dir)
     b = as_date(bizdate) if bizdate else default_bizdate(t)
@@ -441,7 +440,7 @@ def weekly_link_refresh(spark, tables_dir, bizdate=None, table_path: str | None
         except Exception:
             if attempt == attempts:
                 raise
-    table = links.read_links(spark, path)
+    table = links.link_partitions(spark, path)
     ds = b.strftime("%Y%m%d")
     checked = links.link_load_validation(table, None, cfg).where(F.col("ds") == ds)
     expired = links.expired_link_partitions(table, b, None, cfg).count()

@@ -8,9 +8,11 @@ from parcelwatch.sources.snapshots import (
     latest_snapshot_date,
     ds_prefix_between,
 )
+from parcelwatch.sources.dated import DatedStore
 from parcelwatch.sources.quality import split_valid
 
 __all__ = [
+    "DatedStore",
     "SCHEMAS",
     "SchemaMismatch",
     "Tables",

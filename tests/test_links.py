@@ -69,11 +69,12 @@ def test_validation_flags_empty_and_first_loads(spark):
             ("s", "k1", "shared_device", "20260302", "B"), ("s", "k1", "shared_device", "20260309", "A")]
     df = spark.createDataFrame(rows, "seller_shop_id string, connection_key string, connection_type string, "
                                      "ds string, venture string")
+    partitions = df.groupBy("ds", "venture").agg(F.count("*").alias("row_count"))
     got = {(r.ds, r.venture): (r.row_count, r.previous_count, r.status)
-           for r in links.link_load_validation(df).collect()}
+           for r in links.link_load_validation(partitions).collect()}
     assert got == {("20260302", "A"): (2, None, "FIRST"), ("20260302", "B"): (1, None, "FIRST"),
                    ("20260309", "A"): (1, 2, "OK"), ("20260309", "B"): (0, 1, "EMPTY")}
-    expired = {(r.ds, r.age_days) for r in links.expired_link_partitions(df, dt.date(2026, 3, 12)).collect()}
+    expired = {(r.ds, r.age_days) for r in links.expired_link_partitions(partitions, dt.date(2026, 3, 12)).collect()}
     assert expired == {("20260302", 10)}
 
 

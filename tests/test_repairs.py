@@ -47,7 +47,7 @@ def test_rerun_leaves_no_stale_market_and_returning_market_is_not_first(spark, t
         links.write_links(_edges(spark, f"{day:%Y%m%d}", ventures), path, day)
     table_now = links.read_links(spark, path)
     assert sorted((r.ds, r.venture) for r in table_now.collect()) == [("20260302", "A"), ("20260302", "B"), ("20260309", "A"), ("20260316", "A"), ("20260316", "B")]
-    found = {(r.ds, r.venture): (r.previous_count, r.status) for r in links.link_load_validation(table_now).collect()}
+    found = {(r.ds, r.venture): (r.previous_count, r.status) for r in links.link_load_validation(links.link_partitions(spark, path)).collect()}
     assert found["20260302", "B"] == (None, "FIRST") and found["20260309", "B"] == (1, "EMPTY") and found["20260316", "B"] == (0, "OK")
 
 
