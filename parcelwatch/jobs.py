@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from parcelwatch.config import DEFAULT_CONFIG, Config
 from parcelwatch.functions import as_date
-from parcelwatch.plans import base, buckets, economics, enforcement, links, retention, rule, sellers, trend
+from parcelwatch.plans import anomalies, base, buckets, cases, economics, enforcement, links, retention, rings, rule, sellers, trend
 from parcelwatch.session import fresh_dir
 from parcelwatch.sources import Tables, latest_snapshot_date
 
@@ -148,6 +148,28 @@ def price_bucket_share(spark, tables_dir, as_of=None, cfg: Config = DEFAULT_CONF
     return buckets.price_bucket_share(t.order_lines, _as_of(t, as_of), cfg)
 
 
+# ---------------------------------------------------------------- abnormal volumes
+
+def anomaly_windows(spark, tables_dir, as_of=None, commission_usd=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return anomalies.anomaly_windows(t.order_lines, _as_of(t, as_of), commission_usd, cfg)
+
+
+def split_packaging_share(spark, tables_dir, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return anomalies.split_packaging_share(t.order_lines, _as_of(t, as_of), cfg)
+
+
+def volume_surge_drivers(spark, tables_dir, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return anomalies.volume_surge_drivers(t.order_lines, _as_of(t, as_of), cfg)
+
+
+def delivery_cost_trend(spark, tables_dir, as_of=None, commission_usd=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return anomalies.delivery_cost_trend(t.order_lines, t.subsidies, _as_of(t, as_of), commission_usd, cfg)
+
+
 # ---------------------------------------------------------------- devices
 
 def device_month_retention(spark, tables_dir, as_of=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -231,6 +253,40 @@ def rider_seller_pairs(spark, tables_dir, as_of=None, min_score=None, min_share_
     a = _as_of(t, as_of)
     return sellers.rider_seller_pairs(t.order_lines, t.parcels, _scores(t, a, cfg), a, min_score, min_share_pct, cfg)
 
+
+
+def hub_package_concentration(spark, tables_dir, as_of=None, min_score=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    t = _t(spark, tables_dir)
+    a = _as_of(t, as_of)
+    return cases.hub_package_concentration(t.order_lines, t.parcels, _scores(t, a, cfg), a, min_score, cfg)
+
+
+def seller_pattern_groups(spark, tables_dir, as_of=None, min_score=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    t = _t(spark, tables_dir)
+    a = _as_of(t, as_of)
+    return cases.seller_pattern_groups(t.order_lines, _scores(t, a, cfg), a, min_score, cfg)
+
+
+def abusive_order_subsidies(spark, tables_dir, as_of=None, min_score=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    t = _t(spark, tables_dir)
+    a = _as_of(t, as_of)
+    return cases.abusive_order_subsidies(t.order_lines, _scores(t, a, cfg), t.subsidies, a, min_score, cfg)
+
+
+def seller_case_files(spark, tables_dir, as_of=None, min_score=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The case file of each flagged seller; links to buyers are those of the 30 days before as_of."""
+    t = _t(spark, tables_dir)
+    a = _as_of(t, as_of)
+    linked = links.seller_buyer_link_summary(t.device_logins, t.seller_accounts, t.checkouts, a, cfg)
+    leakage = trend.seller_leakage_estimate(t.order_lines, a, None, cfg)
+    return cases.seller_case_files(_scores(t, a, cfg), leakage, t.seller_profiles, linked, t.enforcements, a, min_score, cfg)
+
+
+def parcel_threshold_calibration(spark, tables_dir, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return cases.parcel_threshold_calibration(t.order_lines, t.parcels, rule.latest_order_labels(t.order_labels), cfg)
+
+
 # ---------------------------------------------------------------- parcels and economics
 
 def parcel_max_dimension(spark, tables_dir) -> DataFrame:
@@ -264,6 +320,12 @@ def commission_economics_unpinned(spark, tables_dir, as_of=None, commission_usd=
     return economics.commission_zone_summary(e, commission_usd, cfg)
 
 
+def minimum_price_effect(spark, tables_dir, as_of=None, thresholds_usd=None, commission_usd=None,
+                         cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return economics.minimum_price_effect(t.order_lines, _as_of(t, as_of), thresholds_usd, commission_usd, cfg)
+
+
 # ---------------------------------------------------------------- enforcement
 
 def _weekly(t: Tables, as_of: dt.date, weeks, cfg: Config) -> DataFrame:
@@ -276,6 +338,15 @@ def consecutive_week_flags(spark, tables_dir, as_of=None, weeks=None, min_score=
     return enforcement.consecutive_week_flags(_weekly(t, _as_of(t, as_of), weeks, cfg), min_score, k, cfg)
 
 
+def weekly_escalations(spark, tables_dir, as_of=None, weeks=None, min_score=None, k=None, watch_days=None,
+                       cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The weekly hand-over: sellers whose streak of flagged weeks still runs."""
+    t = _t(spark, tables_dir)
+    a = _as_of(t, as_of)
+    running = enforcement.consecutive_week_flags(_weekly(t, a, weeks, cfg), min_score, k, cfg)
+    return enforcement.weekly_escalations(running, t.enforcements, a, watch_days, cfg)
+
+
 def interception_candidates(spark, tables_dir, as_of=None, min_score=None, commission_usd=None,
                             cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     t = _t(spark, tables_dir)
@@ -395,6 +466,26 @@ def multi_shop_buyers(spark, tables_dir, bizdate=None, as_of=None, min_score=Non
     shops = sellers.flagged_shops(_scores(t, a, cfg), t.seller_profiles, min_score)
     return links.multi_shop_buyers(t.device_logins, t.seller_accounts, t.checkouts, shops, b, min_shops, cfg)
 
+
+def _newest_accounts(t: Tables) -> dt.date:
+    return latest_snapshot_date(t.seller_accounts)
+
+
+def coordinated_seller_rings(spark, tables_dir, bizdate=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Rings of shops as of the newest user-to-shop snapshot, or another date."""
+    t = _t(spark, tables_dir)
+    b = as_date(bizdate) if bizdate else _newest_accounts(t)
+    return rings.coordinated_seller_rings(t.device_logins, t.seller_accounts, t.checkouts, b, cfg)
+
+
+def sanctioned_seller_relatives(spark, tables_dir, bizdate=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Shops in one ring with a sanctioned one, as of the newest user-to-shop snapshot, or another date."""
+    t = _t(spark, tables_dir)
+    b = as_date(bizdate) if bizdate else _newest_accounts(t)
+    found = rings.coordinated_seller_rings(t.device_logins, t.seller_accounts, t.checkouts, b, cfg)
+    return rings.sanctioned_seller_relatives(found, t.seller_profiles, t.enforcements, b)
+
+
 def _weekly_bizdates(t: Tables, bizdate, count: int) -> list[dt.date]:
     last = as_date(bizdate) if bizdate else default_bizdate(t)
     return [last - dt.timedelta(days=7 * i) for i in reversed(range(count))]
@@ -487,3 +578,10 @@ def rule_decision_log_clean(spark, tables_dir) -> DataFrame:
 def rule_coverage_daily(spark, tables_dir, commission_usd=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     t = _t(spark, tables_dir)
     return rule.rule_coverage_daily(rule.rule_decision_log_clean(t.rule_decisions), commission_usd, cfg)
+
+
+def rule_engine_audit(spark, tables_dir, go_live=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The engine's logged decisions against what the rule says about the same orders."""
+    t = _t(spark, tables_dir)
+    decisions = rule.discount_rule_decisions(t.order_lines, t.checkouts, t.seller_profiles, cfg)
+    return rule.rule_engine_audit(decisions, rule.rule_decision_log_clean(t.rule_decisions), as_date(go_live) if go_live else None)

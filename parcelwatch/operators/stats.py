@@ -40,3 +40,28 @@ def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str, out_c
     return hist.groupBy(*g).agg(
         ((F.max(F.when(holds(F.col("_lo")), v)) + F.max(F.when(holds(F.col("_hi")), v))) / 2).alias(out_col)
     )
+
+
+def exact_quantiles(values: DataFrame, group_cols: Sequence[str], measure_col: str, value_col: str,
+                    names: dict[str, float]) -> DataFrame:
+    """Exact quantiles of several measures per group, linear between neighbours, from one histogram.
+
+    ``values`` has one row per value with the name of its measure.  For n sorted
+    non-null values, the quantile at share q is the value at position q x (n - 1)
+    counted from 0.  Returns one row per group and measure with a column for
+    each name; a group without values of a measure has no row for it.
+    """
+    g = [*group_cols, measure_col]
+    hist = values.where(F.col(value_col).isNotNull()).groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_c"))
+    upto = Window.partitionBy(*g).orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = hist.withColumn("_cum", F.sum("_c").over(upto)).withColumn("_n", F.sum("_c").over(Window.partitionBy(*g)))
+
+    def at(position):
+        return F.max(F.when((F.col("_cum") - F.col("_c") <= position) & (position < F.col("_cum")), F.col(value_col)))
+
+    def quantile(share: float):
+        place = F.lit(float(share)) * (F.col("_n") - 1)
+        low, high, part = at(F.floor(place)), at(F.ceil(place)), F.max(place - F.floor(place))
+        return low + part * (high - low)
+
+    return hist.groupBy(*g).agg(*[quantile(share).alias(name) for name, share in names.items()])

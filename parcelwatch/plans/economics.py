@@ -7,13 +7,14 @@ splitting an order into more parcels is profitable in itself.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelwatch.config import DEFAULT_CONFIG, Config
 from parcelwatch.functions import MONEY, arbitrage_zone, money_avg, month_text, pct, ratio, usd, zone_no
-from parcelwatch.plans.lines import current_parcels, partner_region_lines
+from parcelwatch.plans.lines import current_parcels, partner_region_lines, scoped_lines
 
 
 def parcel_max_dimension(parcels: DataFrame) -> DataFrame:
@@ -87,3 +88,36 @@ def commission_zone_summary(economics: DataFrame, commission_usd: float | None =
         F.round(F.col("_ratio"), 2).alias("avg_arbitrage_ratio"),
         pct(F.col("package_count"), month_total).alias("pct_of_packages"),
     )
+
+
+def minimum_price_effect(order_lines: DataFrame, as_of: dt.date, thresholds_usd: Sequence[float] | None = None,
+                         commission_usd: float | None = None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """What a minimum item price would save: parcels, commission and sellers losing it at each threshold, per market.
+
+    A parcel loses its commission at every threshold above its dearest item, so
+    each parcel, and each seller by its first such parcel, is counted once at
+    the lowest one; sums up to each threshold give the rest.  An item without a
+    price keeps its parcel's commission.
+    """
+    rate = cfg.commission_usd if commission_usd is None else commission_usd
+    steps = sorted({float(t) for t in (cfg.price_bucket_edges if thresholds_usd is None else thresholds_usd)})
+    lines = scoped_lines(order_lines, as_of, cfg.economics_days, cfg).where(
+        (F.col("delivery_partner_name") == cfg.partner) & F.col("tracking_number").isNotNull())
+    price = F.coalesce(usd("paid_price"), F.lit(float("inf")))
+    parcels = lines.groupBy("venture", "order_number", "tracking_number").agg(
+        F.max(price).alias("dearest"), F.collect_set("seller_id").alias("sellers"))
+    # Number of thresholds at which the parcel keeps its commission: where losses begin.
+    step = sum((F.when(F.col("dearest") >= t, 1).otherwise(0) for t in steps), F.lit(0))
+    parcels = parcels.select("venture", "sellers", step.alias("step"))
+    sellers = parcels.select("venture", "step", F.explode("sellers").alias("seller_id")).groupBy("venture", "seller_id").agg(F.min("step").alias("step"))
+    none = F.lit(0).cast("long")
+    counts = parcels.groupBy("venture", "step").agg(F.count("*").alias("parcels"), none.alias("sellers")).union(
+        sellers.groupBy("venture", "step").agg(none.alias("parcels"), F.count("*").alias("sellers")))
+    upto = lambda column, k: F.sum(F.when(F.col("step") <= k, F.col(column)).otherwise(0))
+    rows = [F.struct(F.lit(t).alias("threshold_usd"), upto("parcels", k).alias("packages_lost"), upto("sellers", k).alias("sellers_affected"))
+            for k, t in enumerate(steps)]
+    markets = counts.groupBy("venture").agg(F.sum("parcels").alias("packages"), F.array(*rows).alias("rows"))
+    lost = F.col("row.packages_lost")
+    return markets.select("venture", "packages", F.explode("rows").alias("row")).select(
+        "venture", "row.threshold_usd", "packages", "row.packages_lost", pct(lost, F.col("packages"), None).alias("lost_pct"),
+        (lost * F.lit(float(rate))).alias("commission_saved_usd"), "row.sellers_affected")

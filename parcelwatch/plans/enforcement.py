@@ -11,7 +11,7 @@ from parcelwatch.config import DEFAULT_CONFIG, Config
 from parcelwatch.functions import day_range, parcel_stage
 from parcelwatch.operators import streaks
 from parcelwatch.plans.lines import current_lines, window_start
-from parcelwatch.plans.sellers import flagged_sellers
+from parcelwatch.plans.sellers import flagged_sellers, fraud_class
 from parcelwatch.session import read_if_exists, work_dir
 
 HISTORY_COLUMNS = ["venture", "seller_id", "iso_year", "iso_week", "week_start", "total_packages", "fraud_score",
@@ -35,6 +35,36 @@ def consecutive_week_flags(weekly: DataFrame, min_score: int | None = None, k: i
     )
 
 
+def last_full_week(as_of: dt.date) -> dt.date:
+    """Monday of the latest ISO week that ended before ``as_of``."""
+    return as_of - dt.timedelta(days=as_of.isoweekday() + 6)
+
+
+def weekly_escalations(streaks_: DataFrame, enforcements: DataFrame, as_of: dt.date, watch_days: int | None = None,
+                       cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Sellers whose streak of flagged weeks still runs, and whether one of their cases is being watched.
+
+    ``streaks_`` is the result of ``consecutive_week_flags``.  A case is watched
+    if some week of the streak starts after the day of enforcement and at most
+    ``watch_days`` days after it; the latest such case is named.  The first week
+    that starts after a day follows from the streak's start, so streaks meet a
+    seller's cases, not weeks.
+    """
+    watch_days = cfg.watch_days if watch_days is None else watch_days
+    week = F.lit(last_full_week(as_of))
+    running = streaks_.where((F.col("streak_start") <= week) & (F.col("streak_end") >= week))
+    cases = enforcements.select("case_id", "seller_id", "enforced_at", F.to_date("enforced_at").alias("day")).where(F.col("day") < F.lit(as_of)).distinct()
+    weeks_before = F.greatest(F.lit(0), F.floor(F.datediff("day", "streak_start") / 7) + 1)
+    next_week = F.date_add("streak_start", (weeks_before * 7).cast("int"))
+    watched = (next_week <= F.col("streak_end")) & (F.datediff(next_week, F.col("day")) <= watch_days)
+    found = running.join(cases, "seller_id").groupBy("venture", "seller_id").agg(
+        F.count_distinct("case_id").alias("prior_cases"),
+        F.max(F.when(watched, F.struct("enforced_at", "case_id"))).getField("case_id").alias("watch_case_id"))
+    return running.join(found, ["venture", "seller_id"], "left").select(
+        "venture", "seller_id", "streak_start", F.col("weeks").alias("streak_weeks"), "max_score", fraud_class(F.col("max_score"), cfg).alias("fraud_class"),
+        F.coalesce("prior_cases", F.lit(0)).alias("prior_cases"), "watch_case_id", F.col("watch_case_id").isNotNull().alias("accelerated"))
+
+
 def interception_candidates(order_lines: DataFrame, scores: DataFrame, as_of: dt.date,
                             min_score: int | None = None, commission_usd: float | None = None,
                             cfg: Config = DEFAULT_CONFIG) -> DataFrame:

@@ -232,3 +232,23 @@ def rule_coverage_daily(clean: DataFrame, commission_usd: float | None = None,
         (F.col("packages_blocked") * F.lit(float(rate))).alias("estimated_saving_usd"),
         "reversed_blocks", pct(F.col("reversed_blocks"), F.col("_decisions")).alias("false_positive_pct"),
     )
+
+
+def rule_engine_audit(decisions: DataFrame, log: DataFrame, go_live: dt.date | None = None) -> DataFrame:
+    """Agreeing, differing and missing decisions of the risk engine, per order day and rule version.
+
+    ``decisions`` is what the rule says, ``log`` the engine's clean decision log;
+    an order's newest entry there counts, on whatever day.  Without ``go_live``,
+    the day of the log's first decision is taken; an empty log gives no rows.
+    """
+    start = log.select(F.min("decision_day")).scalar() if go_live is None else F.lit(go_live)
+    orders = decisions.select("order_number", F.to_date("order_ts").alias("order_day"), F.col("block_shipping_discount").alias("rule")).where(F.col("order_day") >= start)
+    newest = log.groupBy("order_number").agg(F.max(F.struct("decided_at", "decision_id", "rule_version", "blocked")).alias("engine"))
+    both = orders.join(newest, "order_number", "left").select("order_day", "rule", F.col("engine.rule_version").alias("rule_version"), F.col("engine.blocked").alias("engine"))
+    count = lambda condition: F.count(F.when(condition, 1))
+    rule, engine = F.col("rule"), F.col("engine")
+    out = both.groupBy("order_day", "rule_version").agg(
+        F.count("*").alias("orders"), count(rule == engine).alias("agreed"), count(engine & ~rule).alias("engine_only"),
+        count(rule & ~engine).alias("rule_only"), count(engine.isNull()).alias("undecided"))
+    differing = F.col("engine_only") + F.col("rule_only")
+    return out.withColumn("mismatch_pct", pct(differing, F.col("orders") - F.col("undecided"), None))

@@ -140,6 +140,12 @@ def _flag(cond: Column) -> Column:
     return F.when(cond, F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
+def fraud_class(score: Column, cfg: Config) -> Column:
+    """The class of a score."""
+    return (F.when(score >= cfg.high_confidence_score, "HIGH CONFIDENCE FRAUD")
+            .when(score >= cfg.investigate_score, "INVESTIGATE").otherwise("NORMAL"))
+
+
 def add_signals(df: DataFrame, cfg: Config) -> DataFrame:
     """Eight 0/1 signals on the rounded metrics (NULL gives 0), the score and the class."""
     flags = {
@@ -157,12 +163,7 @@ def add_signals(df: DataFrame, cfg: Config) -> DataFrame:
     out = df.select("*", *[_flag(c).alias(n) for n, c in flags.items()])
     score = sum((F.col(n) for n in flags), F.lit(0)).cast("int")
     out = out.withColumn("fraud_score", score)
-    return out.withColumn(
-        "fraud_class",
-        F.when(F.col("fraud_score") >= cfg.high_confidence_score, "HIGH CONFIDENCE FRAUD")
-        .when(F.col("fraud_score") >= cfg.investigate_score, "INVESTIGATE")
-        .otherwise("NORMAL"),
-    )
+    return out.withColumn("fraud_class", fraud_class(F.col("fraud_score"), cfg))
 
 
 SCORE_COLUMNS = [
@@ -339,7 +340,7 @@ def rider_package_concentration(order_lines: DataFrame, parcels: DataFrame, scor
     )
     p = latest_snapshot(parcels).select(
         "venture", F.col("order_reference_number").alias("order_number"), "tracking_number", "last_mile_courier_id"
-    )
+    ).where(F.col("last_mile_courier_id").isNotNull())
     flagged = flagged_sellers(scores, min_score).withColumn("_flagged", F.lit(True))
     joined = lines.join(p, ["venture", "order_number", "tracking_number"], "inner").join(flagged, "seller_id", "left")
     agg = joined.groupBy("venture", "last_mile_courier_id", "month").agg(
