@@ -57,8 +57,9 @@ def landing_writer(table_path: str):
     def land(batch: DataFrame, batch_id: int) -> None:
         landed = read_if_exists(batch.sparkSession, table_path, batch.schema)
         if landed is not None:
-            hours = batch.select("ds").distinct()
-            batch = batch.subtract(landed.join(hours, "ds", "left_semi").select(batch.columns))
+            # A batch touches few hours; as literals they leave all other partitions unread.
+            hours = [row.ds for row in batch.select("ds").distinct().collect()]
+            batch = batch.subtract(landed.where(F.col("ds").isin(hours)).select(batch.columns))
         batch.distinct().write.mode("append").partitionBy("ds").parquet(table_path)
 
     return land

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from parcelwatch.config import DEFAULT_CONFIG, Config
+from parcelwatch.operators import dominant_value
 from parcelwatch.plans import rule
 from parcelwatch.session import read_if_exists
 from parcelwatch.streaming.common import event_time
@@ -53,93 +59,106 @@ def coverage_batch_writer(log_path: str, coverage_path: str, commission_usd: flo
     return write
 
 
-ASSEMBLY_COLUMNS = ["order_number", "line_item_id", "fulfillment_create_date", "buyer_id", "seller_id", "paid_price",
-                    "exchange_rate", "tracking_number", "shipping_sub_region_name"]
-
-
-def _dominant_region(regions: F.Column) -> F.Column:
-    """The region on most lines of the order, ties to the smallest, NULL losing ties (as in batch)."""
-    counted = F.transform(
-        F.array_distinct(regions),
-        lambda r: F.struct(F.size(F.filter(regions, lambda x: x.eqNullSafe(r))).alias("c"), r.alias("v")),
-    )
+LINE_SCHEMA = ("order_number long, line_item_id string, fulfillment_create_date timestamp_ntz, buyer_id long, seller_id long, "
+               "paid_price double, exchange_rate double, tracking_number string, shipping_sub_region_name string")
+_LINE_COLUMNS = [column.split()[0] for column in LINE_SCHEMA.split(", ")]
+_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "ignoreNullFields": "true"}
 
-    def before(a, b):
-        # -1 when a sorts first: larger count, then non-null, then smaller value.
-        return (F.when(a["c"] > b["c"], -1).when(a["c"] < b["c"], 1)
-                .when(a["v"].isNull() & b["v"].isNull(), 0).when(a["v"].isNull(), 1).when(b["v"].isNull(), -1)
-                .when(a["v"] < b["v"], -1).when(a["v"] > b["v"], 1).otherwise(0))
 
-    return F.element_at(F.array_sort(counted, before), 1)["v"]
+def _collect_order(lateness_ms: int, remember_ms: int):
+    """The state function of one order: gather its lines, hand them on when it closes, then only name late ones.
 
+    Spark's watermark trails the newest line by both times, so that late lines
+    still get here; timers are set that much earlier.
+    """
 
-def order_assembly_stream(lines: DataFrame, lateness: str = "10 minutes", threshold_usd: float | None = None,
-                          cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Closed orders assembled from a line stream: the order-level rule inputs except buyer and seller type.
-
-    Lines of an order form one session of event time with gap ``lateness``;
-    the order closes and is emitted once the watermark (newest line time
-    minus ``lateness``) passes its last line plus ``lateness``.  Lines older
-    than the watermark are dropped (Spark reports them per batch as
-    ``numRowsDroppedByWatermark``).  Exact repeated lines count once.  Lines
-    without an order number only move event time forward.
+    def collect(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if key[0] is None:  # lines without an order only move the time on
+            return
+        closed, last, lines = state.get if state.exists else (False, 0, [])
+        watermark = state.getCurrentWatermarkMs()
+        if state.hasTimedOut and closed:
+            state.remove()
+            return
+        for rows in [] if state.hasTimedOut else batches:
+            if closed:
+                yield pd.DataFrame({"line": rows["line"], "late": True})
+            else:
+                lines = list(dict.fromkeys([*lines, *rows["line"]]))
+                last = max(last, int(rows["ms"].max()))
+        if not closed and (state.hasTimedOut or last - remember_ms <= watermark):
+            yield pd.DataFrame({"line": lines, "late": False})
+            closed, lines = True, []
+        state.update((closed, last, lines))
+        state.setTimeoutTimestamp(max(last if closed else last - remember_ms, watermark + 1))
+
+    return collect
+
+
+def closed_order_lines(lines: DataFrame, lateness: dt.timedelta = dt.timedelta(minutes=10),
+                       remember: dt.timedelta = dt.timedelta(days=10)) -> DataFrame:
+    """The lines of each order, all at once when the order closes, and late ones as they come (``late``).
+
+    An order closes once the stream has passed its last line by ``lateness``.  A
+    line that comes later is late, however new it is itself, so no order is
+    handed on twice.  Exact repeats count once.  An order's lines are kept until
+    it closes, and only its number for ``remember`` after that; lines older than
+    both times together are dropped by Spark, which reports their number.
     """
-    thr = cfg.rule_threshold_usd if threshold_usd is None else threshold_usd
-    s = lines.select(*ASSEMBLY_COLUMNS).withColumn("_ts", event_time("fulfillment_create_date"))
-    s = s.withWatermark("_ts", lateness).dropDuplicatesWithinWatermark(ASSEMBLY_COLUMNS)
-    price = F.col("paid_price") * F.col("exchange_rate")
-    orders = s.groupBy(F.session_window("_ts", lateness).alias("_session"), "order_number").agg(
-        F.min("fulfillment_create_date").alias("order_ts"),
-        F.min("buyer_id").alias("buyer_id"),
-        F.min("seller_id").alias("seller_id"),
-        F.avg(price.cast("decimal(28,10)")).cast("double").alias("average_item_price_usd"),
-        F.count(F.when(price < F.lit(float(thr)), 1)).alias("items_below_threshold"),
-        F.size(F.collect_set("tracking_number")).cast("long").alias("packages"),
-        F.collect_list(F.struct(F.col("shipping_sub_region_name").alias("r"))).alias("_regions"),
-    )
-    return orders.where(F.col("order_number").isNotNull()).select(
-        "order_number", "order_ts", "buyer_id", "seller_id", "average_item_price_usd", "items_below_threshold",
-        "packages", _dominant_region(F.col("_regions.r")).alias("shipping_region"),
-    )
+    s = lines.select(F.to_json(F.struct(*_LINE_COLUMNS), _JSON).alias("line"), "order_number", event_time("fulfillment_create_date").alias("_ts"))
+    s = s.withColumn("ms", F.unix_millis("_ts")).withWatermark("_ts", f"{int((lateness + remember).total_seconds())} seconds")
+    ms = [int(t.total_seconds() * 1000) for t in (lateness, remember)]
+    found = s.groupBy("order_number").applyInPandasWithState(
+        _collect_order(*ms), "line string, late boolean", "closed boolean, last long, lines array<string>", "append", GroupStateTimeout.EventTimeTimeout)
+    return found.select(F.from_json("line", LINE_SCHEMA, _JSON).alias("line"), "late").select("line.*", "late")
 
 
 def rule_from_lines_writer(out_dir: str, seller_profiles: DataFrame, cfg: Config = DEFAULT_CONFIG,
                            threshold_usd: float | None = None, min_cheap_items: int | None = None,
                            high_risk_region: str | None = None):
-    """A ``foreachBatch`` function deciding each micro-batch of closed orders.
+    """A ``foreachBatch`` function deciding each micro-batch of closed orders with the batch rule.
 
-    The buyer type needs the buyer's first order seen so far: a small
-    append-only table of (buyer, first order) candidates is kept beside the
-    decisions, read for the batch's buyers only and reduced with ``min``.
-    Both tables are written as ``batch_id`` partitions with dynamic
-    overwrite, so a batch replayed after a restart rewrites the same rows.
+    The buyer type needs the buyer's first order so far: a table with one row per
+    buyer, and another only if an earlier order closes after a later one.  Late
+    lines are written beside the decisions, so their number is exact however
+    long the stream runs.  All tables are written as ``batch_id`` partitions with
+    dynamic overwrite, so a batch replayed after a restart rewrites the same rows.
     """
-    buyers_path, decisions_path = f"{out_dir}/first_orders", f"{out_dir}/decisions"
+    threshold = cfg.rule_threshold_usd if threshold_usd is None else threshold_usd
     profiles = seller_profiles.select("seller_id", "seller_type").dropDuplicates(["seller_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark: SparkSession = batch.sparkSession
-        orders = batch.persist()
+
+        def store(rows: DataFrame, name: str) -> None:
+            (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out_dir}/{name}"))
+
+        batch = batch.persist()
         try:
-            if orders.isEmpty():
+            if batch.isEmpty():
                 return
+            store(batch.where("late").drop("late"), "late_lines")
+            lines = batch.where("not late").drop("late")
+            region = dominant_value(lines, ["order_number"], "shipping_sub_region_name", "shipping_region")
+            orders = rule.order_summary(lines, threshold).join(region, "order_number", "left")
             key = F.struct("order_ts", "order_number")
-            batch_first = orders.groupBy("buyer_id").agg(F.min(key).alias("first"))
-            candidates, known = batch_first, read_if_exists(spark, buyers_path, batch_first.schema)
+            first = orders.groupBy("buyer_id").agg(F.min(key).alias("first"))
+            known = read_if_exists(spark, f"{out_dir}/first_orders", f"{_ddl(first)}, batch_id int")
             if known is not None:
-                known = known.join(batch_first.select("buyer_id"), "buyer_id", "left_semi")
-                candidates = batch_first.unionByName(known.select("buyer_id", "first"))
-            first = candidates.groupBy("buyer_id").agg(F.min("first").alias("first"))
+                known = known.where(F.col("batch_id") != batch_id).groupBy("buyer_id").agg(F.min("first").alias("known"))
+                first = first.join(known, "buyer_id", "left")
+            else:
+                first = first.withColumn("known", F.lit(None).cast(first.schema["first"].dataType))
             typed = orders.join(first, "buyer_id", "left").withColumn(
-                "buyer_type",
-                F.when(key == F.col("first"), F.lit(cfg.rule_new_buyer_label)).otherwise(
-                    F.lit(cfg.rule_repeat_buyer_label)),
-            ).join(profiles, "seller_id", "left")
-            decisions = rule.apply_rule(typed, cfg, threshold_usd, min_cheap_items, high_risk_region)
-            for df, path in ((decisions, decisions_path), (batch_first, buyers_path)):
-                (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+                "buyer_type", F.when(key == F.least("first", "known"), F.lit(cfg.rule_new_buyer_label)).otherwise(F.lit(cfg.rule_repeat_buyer_label)))
+            store(rule.apply_rule(typed.join(profiles, "seller_id", "left"), cfg, threshold_usd, min_cheap_items, high_risk_region), "decisions")
+            store(first.where("known is null or first < known").select("buyer_id", "first"), "first_orders")
         finally:
-            orders.unpersist()
+            batch.unpersist()
 
     return write
+
+
+def _ddl(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
