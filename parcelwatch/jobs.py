@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from parcelwatch.config import DEFAULT_CONFIG, Config
 from parcelwatch.functions import as_date
-from parcelwatch.plans import anomalies, base, buckets, cases, economics, enforcement, links, retention, rings, rule, sellers, trend
+from parcelwatch.plans import anomalies, base, buckets, cases, dashboard, economics, enforcement, evidence, links, retention, review, rings, rule, sellers, trend
 from parcelwatch.session import fresh_dir
-from parcelwatch.sources import Tables, latest_snapshot_date
+from parcelwatch.sources import DatedStore, Tables, latest_snapshot_date
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
@@ -148,6 +148,28 @@ def price_bucket_share(spark, tables_dir, as_of=None, cfg: Config = DEFAULT_CONF
     return buckets.price_bucket_share(t.order_lines, _as_of(t, as_of), cfg)
 
 
+def dashboard_refresh(spark, tables_dir, as_of=None, runs: int = 2, store_path: str | None = None,
+                      cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Build and publish the dashboard's datasets, all or none, and check their row counts.
+
+    The last ``runs`` weekly dates up to as_of are run, so that a new store has
+    something to compare with; a scheduled run on its own store needs one.
+    """
+    t = _t(spark, tables_dir)
+    last = _as_of(t, as_of)
+    store, report = DatedStore(spark, store_path or fresh_dir(spark, "dashboard")), None
+    for week in reversed(range(runs)):
+        day = last - dt.timedelta(days=7 * week)
+        coverage = rule.rule_coverage_daily(rule.rule_decision_log_clean(t.rule_decisions), None, cfg)
+        report = dashboard.refresh(store, {
+            "daily_parcel_trend": trend.daily_parcel_trend(t.order_lines, day, None, cfg),
+            "partner_distribution": trend.partner_distribution(t.order_lines, day, None, cfg),
+            "seller_weekly_monitor": _weekly(t, day, None, cfg).orderBy(F.desc("fraud_score")),
+            "rule_coverage_daily": coverage.where(F.col("decision_day") < F.lit(day)),
+        }, day)
+    return report
+
+
 # ---------------------------------------------------------------- abnormal volumes
 
 def anomaly_windows(spark, tables_dir, as_of=None, commission_usd=None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -282,6 +304,17 @@ def seller_case_files(spark, tables_dir, as_of=None, min_score=None, cfg: Config
     return cases.seller_case_files(_scores(t, a, cfg), leakage, t.seller_profiles, linked, t.enforcements, a, min_score, cfg)
 
 
+def seller_evidence_lines(spark, tables_dir, as_of=None, min_score=None, out_path: str | None = None,
+                          cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Store and return the order history of every flagged seller, in the order of sellers."""
+    t = _t(spark, tables_dir)
+    min_score = cfg.investigate_score if min_score is None else min_score
+    flagged = sellers.flagged_sellers(_scores(t, _as_of(t, as_of), cfg), min_score)
+    devices = evidence.seller_devices(t.device_logins, t.seller_accounts, t.seller_profiles)
+    lines = evidence.seller_evidence_lines(t.order_lines, t.parcels, t.subsidies, t.checkouts, devices, flagged)
+    return evidence.store_by_seller(lines, out_path or fresh_dir(spark, "evidence"))
+
+
 def parcel_threshold_calibration(spark, tables_dir, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     t = _t(spark, tables_dir)
     return cases.parcel_threshold_calibration(t.order_lines, t.parcels, rule.latest_order_labels(t.order_labels), cfg)
@@ -585,3 +618,10 @@ def rule_engine_audit(spark, tables_dir, go_live=None, cfg: Config = DEFAULT_CON
     t = _t(spark, tables_dir)
     decisions = rule.discount_rule_decisions(t.order_lines, t.checkouts, t.seller_profiles, cfg)
     return rule.rule_engine_audit(decisions, rule.rule_decision_log_clean(t.rule_decisions), as_date(go_live) if go_live else None)
+
+
+def order_review_queue(spark, tables_dir, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Orders without a label, the likeliest abuse first."""
+    t = _t(spark, tables_dir)
+    features = rule.order_rule_features(t.order_lines, t.checkouts, t.seller_profiles, None, cfg)
+    return review.order_review_queue(review.order_evidence(features, t.order_lines, t.parcels, cfg), rule.latest_order_labels(t.order_labels))
