@@ -47,8 +47,10 @@ def default_bizdate(tables: Tables, as_of=None) -> dt.date:
 
 # ---------------------------------------------------------------- base dataset and data checks
 
-def current_order_lines(spark, tables_dir, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    good, _bad = base.current_order_lines(_t(spark, tables_dir).order_lines, cfg)
+def current_order_lines(spark, tables_dir, quarantine_path: str | None = None, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The valid lines of the newest snapshot; bad ones are stored in the quarantine, each with its reason."""
+    good, bad = base.current_order_lines(_t(spark, tables_dir).order_lines, cfg)
+    bad.write.parquet(quarantine_path or fresh_dir(spark, "order-lines-quarantine"))
     return good.select(*base.CURRENT_LINE_COLUMNS)
 
 
@@ -418,11 +420,11 @@ def enforcement_volume_effect(spark, tables_dir, span_weeks: int = 8) -> DataFra
     return enforcement.enforcement_volume_effect(t.enforcements, t.order_lines, span_weeks)
 
 
-def enforcement_commission_saved(spark, tables_dir, span_weeks: int = 8, commission_usd=None,
+def enforcement_commission_saved(spark, tables_dir, as_of=None, span_weeks: int = 8, commission_usd=None,
                                  cfg: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Per enforcement case: parcels and commission avoided in the weeks after, against the weeks before."""
+    """Per enforcement case: parcels and commission avoided in the full weeks since, against the weeks before."""
     effect = enforcement_volume_effect(spark, tables_dir, span_weeks)
-    return enforcement.enforcement_commission_saved(effect, commission_usd, cfg)
+    return enforcement.enforcement_commission_saved(effect, _as_of(_t(spark, tables_dir), as_of), commission_usd, cfg)
 
 
 def seller_flag_history_merge(spark, tables_dir, as_of=None, runs: int = 2, history_path: str | None = None,

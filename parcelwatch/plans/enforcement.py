@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelwatch.config import DEFAULT_CONFIG, Config
-from parcelwatch.functions import day_range, parcel_stage
+from parcelwatch.functions import day_range, parcel_stage, ratio
 from parcelwatch.operators import streaks
 from parcelwatch.plans.lines import current_lines, window_start
 from parcelwatch.plans.sellers import flagged_sellers, fraud_class
@@ -171,32 +171,28 @@ def enforcement_volume_effect(enforcements: DataFrame, order_lines: DataFrame, s
     )
 
 
-
-def enforcement_commission_saved(volume_effect: DataFrame, commission_usd: float | None = None,
+def enforcement_commission_saved(volume_effect: DataFrame, as_of: dt.date, commission_usd: float | None = None,
                                  cfg: Config = DEFAULT_CONFIG) -> DataFrame:
     """Commission no longer paid after each enforcement, from its weekly before/after parcels.
 
-    ``volume_effect`` is the result of ``enforcement_volume_effect``, with
-    as many weeks after enforcement as before.  The parcels avoided are the
-    weeks times the drop of the weekly mean, which for equal spans is the
-    before total minus the after total (never below zero).
+    ``volume_effect`` is the result of ``enforcement_volume_effect``.  Only weeks
+    that ended by ``as_of`` count, since a week yet to come has no parcels
+    either.  The parcels avoided are these weeks after enforcement times the
+    drop of the weekly mean, never below zero.
     """
     rate = cfg.commission_usd if commission_usd is None else commission_usd
     before = F.col("offset") < 0
-    per_case = volume_effect.groupBy("case_id", "seller_id").agg(
-        F.sum(F.when(before, F.col("packages")).otherwise(0)).cast("long").alias("packages_before"),
-        F.sum(F.when(~before, F.col("packages")).otherwise(0)).cast("long").alias("packages_after"),
-        F.count(F.when(before, 1)).alias("_weeks"),
-    )
-    weeks = F.col("_weeks").cast("double")
-    avoided = F.greatest(F.lit(0), F.col("packages_before") - F.col("packages_after")).cast("long")
+    seen = volume_effect.where(F.date_add("week_start", 7) <= F.lit(as_of))
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("packages"))), F.lit(0)).cast("long")
+    per_case = seen.groupBy("case_id", "seller_id").agg(
+        total(before).alias("packages_before"), total(~before).alias("packages_after"),
+        F.count(F.when(before, 1)).alias("weeks_before"), F.count(F.when(~before, 1)).alias("weeks_after"))
+    mean = lambda side: ratio(F.col(f"packages_{side}"), F.col(f"weeks_{side}"), None)
+    avoided = F.greatest(F.lit(0.0), mean("before") * F.col("weeks_after") - F.col("packages_after"))
     return per_case.select(
-        "case_id", "seller_id", "packages_before", "packages_after",
-        (F.col("packages_before") / weeks).alias("avg_weekly_before"),
-        (F.col("packages_after") / weeks).alias("avg_weekly_after"),
-        avoided.alias("parcels_avoided"),
-        (avoided * F.lit(float(rate))).alias("commission_saved_usd"),
-    )
+        "case_id", "seller_id", "packages_before", "packages_after", "weeks_after", mean("before").alias("avg_weekly_before"),
+        mean("after").alias("avg_weekly_after"), avoided.alias("parcels_avoided"), (avoided * F.lit(float(rate))).alias("commission_saved_usd"))
+
 
 def weekly_history_rows(weekly: DataFrame, as_of: dt.date) -> DataFrame:
     """One row per (venture, seller, ISO week): the shop-name row with the most parcels."""

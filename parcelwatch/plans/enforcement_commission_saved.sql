@@ -1,15 +1,11 @@
--- Per enforcement case: parcels in the 8 weeks after against the 8 weeks before, and 0.25 USD per avoided parcel (DuckDB).
-WITH e AS (SELECT * FROM {{enforcement_volume_effect}} v),
+-- Parcels in the full weeks after each enforcement (up to 8) against the mean of the 8 before, 0.25 USD each (DuckDB).
+WITH p AS (SELECT CAST(strptime(max(ds), '%Y%m%d') AS DATE) AS as_of FROM order_lines),
 c AS (
-  SELECT case_id, seller_id,
-         CAST(sum(CASE WHEN "offset" < 0 THEN packages ELSE 0 END) AS BIGINT) AS packages_before,
-         CAST(sum(CASE WHEN "offset" >= 0 THEN packages ELSE 0 END) AS BIGINT) AS packages_after,
-         count(CASE WHEN "offset" < 0 THEN 1 END) AS weeks
-  FROM e GROUP BY case_id, seller_id
+  SELECT case_id, seller_id, coalesce(sum(packages) FILTER ("offset" < 0), 0) AS b, coalesce(sum(packages) FILTER ("offset" >= 0), 0) AS a,
+         count(*) FILTER ("offset" < 0) AS wb, count(*) FILTER ("offset" >= 0) AS wa
+  FROM {{enforcement_volume_effect}} v, p WHERE week_start + 7 <= p.as_of GROUP BY case_id, seller_id
 )
-SELECT case_id, seller_id, packages_before, packages_after,
-       packages_before / CAST(weeks AS DOUBLE) AS avg_weekly_before,
-       packages_after / CAST(weeks AS DOUBLE) AS avg_weekly_after,
-       greatest(0, packages_before - packages_after) AS parcels_avoided,
-       greatest(0, packages_before - packages_after) * 0.25 AS commission_saved_usd
+SELECT case_id, seller_id, CAST(b AS BIGINT) AS packages_before, CAST(a AS BIGINT) AS packages_after, wa AS weeks_after,
+       b / nullif(wb, 0) AS avg_weekly_before, a / nullif(wa, 0) AS avg_weekly_after,
+       greatest(0, b / nullif(wb, 0) * wa - a) AS parcels_avoided, greatest(0, b / nullif(wb, 0) * wa - a) * 0.25 AS commission_saved_usd
 FROM c

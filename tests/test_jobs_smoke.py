@@ -17,8 +17,8 @@ def test_job_runs_on_smallest_tables(spark, sf001, name):
     assert len(df.columns) == len(set(df.columns))
 
 
-def test_current_lines_quarantine_on_odd(spark, odd_dir):
-    good = jobs.current_order_lines(spark, odd_dir)
+def test_current_lines_quarantine_on_odd(spark, odd_dir, tmp_path):
+    good = jobs.current_order_lines(spark, odd_dir, quarantine_path=f"{tmp_path}/bad")
     bad = jobs.current_order_lines_quarantine(spark, odd_dir)
-    assert bad.count() > 0
+    assert bad.count() == spark.read.parquet(f"{tmp_path}/bad").where("reason is not null").count() > 0
     assert good.where("exchange_rate <= 0 or paid_price < 0 or line_item_id is null").count() == 0
