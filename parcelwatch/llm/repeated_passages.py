@@ -3,8 +3,10 @@
 A passage is a window of consecutive words.  Every window is represented by its
 least hashed run of eight words, its anchor, which equal windows share; about
 one word in fourteen begins an anchor.  Only windows whose anchor occurs again
-are hashed whole and counted, so that few of all windows are shuffled.  Counts
-are exact: what anchors let through by chance is sorted out when counting.
+are hashed whole and counted, so that few of all windows are shuffled.  What
+anchors let through by chance is sorted out when counting.  Windows are told
+apart by 64-bit hashes: among n counted ones, about n * n / 2**65 pairs are taken
+for equal by mistake.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import BooleanType, LongType
 
 from parcelwatch.llm.filters import key_table, may_have
 from parcelwatch.llm.text import WHITE_SPACE, Words, distinct, flat_ranges, mix, range_hashes, use_small_batches, word_blocks
@@ -75,6 +77,15 @@ def text_key(texts: pa.Array) -> pa.Array:
     return pa.array(np.concatenate([*map(_text_key, word_blocks(texts, WHITE_SPACE)), np.zeros(0, np.int64)]))
 
 
+def _known(keys):
+    @F.arrow_udf(BooleanType())
+    def known(hashes: pa.Array) -> pa.Array:
+        """Whether a key with this hash may be in the table."""
+        return pa.array(may_have(keys.value, hashes.to_numpy(zero_copy_only=False)))
+
+    return known
+
+
 def _cut(window: int):
     @F.arrow_udf("struct<text string, n_words long, n_removed long>")
     def cut(texts: pa.Array, stretches: pa.Array) -> pa.Array:
@@ -150,6 +161,14 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     columns named n_words and n_removed are replaced.
     """
     names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    held = docs.select(F.struct(*names).alias("_row"), F.col("text").cast("string").alias("_text")).withColumn("text_key", text_key("_text"))
-    found = held.join(repeated_windows(docs, window), "text_key", "left").select("_row", _cut(window)("_text", "stretches").alias("_cut"))
+    repeats = repeated_windows(docs, window)
+    repeats.write.parquet(at := fresh_dir(docs.sparkSession, "repeats"))
+    repeats = docs.sparkSession.read.parquet(at)
+    # Only texts that may have repeats are dealt out to meet them; the others stay where they are read.
+    known = docs.sparkSession.sparkContext.broadcast(key_table(repeats, F.xxhash64("text_key")))
+    texts = docs.select(F.struct(*names).alias("_row"), F.col("text").cast("string").alias("_text")).withColumn("text_key", text_key("_text"))
+    texts = texts.withColumn("_may", _known(known)(F.xxhash64("text_key")))
+    none = F.lit(None).cast(repeats.schema["stretches"].dataType).alias("stretches")
+    dealt = texts.where("_may").drop("_may").join(repeats, "text_key", "left").select("_row", "_text", "stretches")
+    found = dealt.union(texts.where("not _may").select("_row", "_text", none)).select("_row", _cut(window)("_text", "stretches").alias("_cut"))
     return found.select(*(F.col("_cut.text" if c == "text" else f"_row.`{c}`").alias(c) for c in names), "_cut.n_words", "_cut.n_removed")
