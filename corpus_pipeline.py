@@ -17,10 +17,19 @@ from parcelwatch.llm import decontamination, language, near_duplicates, packing,
 from parcelwatch.session import fresh_dir
 
 
+#: Least language score of a document that stays.  Texts of one or two common words reach 0.15; other scripts and noise stay below 0.1.
+RECOGNISED = 0.1
+
+
+def _beside_text(docs: DataFrame) -> DataFrame:
+    """text and, as `_doc`, all columns, which no operator then takes for its own."""
+    return docs.select("text", F.struct(*docs.columns).alias("_doc"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts that are null or have no letter go."""
-    model = language.fit_language(docs)
-    return language.identify(docs, model).where("lang_pred != 'und'").select(docs.columns)
+    """Documents in a language that the labelled ones teach; texts that are null, have no letter or look like none of them go."""
+    judged = language.identify(_beside_text(docs), language.fit_language(docs))
+    return judged.where((F.col("lang_pred") != "und") & (F.col("score") >= RECOGNISED)).select("_doc.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,10 +39,10 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Texts without passages of 35 words that occur more than once; documents of which nothing is left go."""
-    left = repeated_passages.remove_repeats(docs).where("n_words = 0 or n_removed < n_words")
-    if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return left.select(docs.columns)
+    left = repeated_passages.remove_repeats(_beside_text(docs)).where("n_words = 0 or n_removed < n_words")
+    kind = dict(docs.dtypes).get("n_chars", "long")
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast(kind)}
+    return left.select(*(new.get(c, F.col(f"_doc.`{c}`")).alias(c) for c in docs.columns))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

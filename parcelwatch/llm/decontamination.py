@@ -158,7 +158,9 @@ def items_digest(items: str = "items"):
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
     """The documents without contaminated ones, in their own columns.
 
-    A doc_id is taken to name one document; rows with a null doc_id stay.
+    Rows are told apart by their doc_id and text together, so those without a
+    doc_id, or with one that other texts have too, are judged each for itself.
     """
-    bad = benchmark_matches(docs, benchmark, window).where(is_contaminated()).select(F.col("doc_id").alias("_bad")).distinct()
-    return docs.join(bad, docs["doc_id"] == bad["_bad"], "left_anti")
+    key = F.xxhash64(F.col("doc_id"), F.col("text"))
+    bad = benchmark_matches(docs.select(key.alias("doc_id"), "text"), benchmark, window).where(is_contaminated())
+    return docs.join(bad.select(F.col("doc_id").alias("_bad")).distinct(), key == F.col("_bad"), "left_anti")

@@ -12,12 +12,14 @@ batch of documents and its open windows.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -28,6 +30,8 @@ from parcelwatch.llm.text import BLOCK_BYTES, BYTE_CODES, WHITE_SPACE, distinct,
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 #: How a text is split before byte pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The special token of the 50k byte-pair vocabulary, which its rank file leaves out.
+SPECIAL = {"<|endoftext|>": 50256}
 #: First bytes of the white space characters outside ASCII.
 _SPACE_LEADS = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 _LETTERS = np.array([b < 0x80 and chr(b).isalpha() for b in range(256)])
@@ -37,7 +41,7 @@ _TASK_ROOM = 1 << 33
 
 
 def load_encoding(ranks_path: str) -> tiktoken.Encoding:
-    """A byte-pair vocabulary from lines of a base64 token and its id; no text is taken for a special token."""
+    """A byte-pair vocabulary from lines of a base64 token and its id, without special tokens."""
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(number) for token, number in map(bytes.split, lines)}
     return tiktoken.Encoding("byte_pairs", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
@@ -78,6 +82,23 @@ def encode_texts(encoding: tiktoken.Encoding, texts: pa.Array, block_bytes: int
         yield from (out[a:b] for a, b in zip(stops[:-1].tolist(), stops[1:].tolist()))
 
 
+def encode_with_special(encoding: tiktoken.Encoding, texts: pa.Array, special: dict[str, int]) -> Iterator[np.ndarray]:
+    """As encode_texts, but special tokens that stand in a text are one id each, and what lies between them is encoded for itself."""
+    mark = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or "(?!)")
+    has = pc.match_substring_regex(texts, mark.pattern).fill_null(False) if special else pa.array([False] * len(texts))
+    if not pc.any(has).as_py():
+        yield from encode_texts(encoding, texts)
+        return
+    parts = [mark.split(text) if own else [text] for text, own in zip(texts.to_pylist(), has.to_pylist())]
+    ids = encode_texts(encoding, pa.array([part for own in parts for part in own], texts.type))
+    for text, own in zip(texts.to_pylist(), parts):
+        between = mark.findall(text) if len(own) > 1 else []
+        found = [next(ids)]
+        for token in between:
+            found += [np.array([special[token]], np.uint32), next(ids)]
+        yield np.concatenate(found)
+
+
 def _pieces(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Begin, end and hash of pieces that no token crosses, whatever stands around them.
 
@@ -171,7 +192,7 @@ class Packer:
         return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], names)
 
 
-def pack_documents(docs: DataFrame, ranks_path: str, size: int = 1024, open_windows: int = 64, end_id: int = 0, cut_gap: int = 16, batch_texts: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks_path: str, size: int = 1024, open_windows: int = 64, end_id: int = 0, cut_gap: int = 16, batch_texts: int = 2048, special: dict[str, int] | None = None) -> DataFrame:
     """One row per piece of a document: where it begins in the document and in which sequence it stands.
 
     Each id, the end id after every document included, is in exactly one piece.
@@ -182,7 +203,9 @@ def pack_documents(docs: DataFrame, ranks_path: str, size: int = 1024, open_wind
 
     ranks_path: the vocabulary, a file that every executor can open (see load_encoding).
     cut_gap: the smallest gap for which a document is cut once more.
+    special: ids of tokens that a text may spell out, by default that of SPECIAL.
     """
+    special = SPECIAL if special is None else special
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, end = load_encoding(ranks_path), np.uint32(end_id)
@@ -190,7 +213,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, size: int = 1024, open_wind
         for batch in batches:
             for lo in range(0, batch.num_rows, batch_texts):
                 doc_ids, texts = batch.slice(lo, batch_texts).columns
-                for doc, ids in zip(doc_ids.to_pylist(), encode_texts(encoding, texts)):
+                for doc, ids in zip(doc_ids.to_pylist(), encode_with_special(encoding, texts, special)):
                     packer.add(doc, np.append(ids, end))
                 yield packer.take()
         packer.finish()

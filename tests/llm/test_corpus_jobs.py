@@ -94,7 +94,6 @@ def test_weighted_signatures_are_unbiased():
 
 def test_packing_round_trip(docs, odd_texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack_documents(docs, RANKS, open_windows=4).toPandas()
     for i, text in enumerate(odd_texts):
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [0], "<u4")
@@ -204,6 +203,13 @@ def test_scorers_take_odd_rows_and_empty_tables(docs):
         assert result.count() == 0
 
 
+def test_special_tokens_in_texts_are_one_id():
+    tokenizer, encoding = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), packing.load_encoding(RANKS)
+    texts = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", None, "plain", "", "x<|endoftext|>", "<|endof text|>"]
+    got = [ids.tolist() for ids in packing.encode_with_special(encoding, pa.array(texts), packing.SPECIAL)]
+    assert got == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts] and len(got[0]) == 4
+
+
 def test_digests(spark, sf001):
     row = queries.texts_without_repeats(spark, sf001).where("n_removed = 0").first()
     text = spark.read.parquet(f"{sf001}/documents.parquet").where(f"doc_id = {row.doc_id}").first().text
