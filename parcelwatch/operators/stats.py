@@ -11,45 +11,25 @@ from pyspark.sql import functions as F
 def exact_median(df: DataFrame, group_cols: Sequence[str], value_col: str, out_col: str) -> DataFrame:
     """Exact median of ``value_col`` per group (mean of the two middle values when even).
 
-    ``percentile`` would hold every value of a group in one aggregation
-    buffer.  Instead the values are first counted per (group, value) with a
-    partially aggregated ``groupBy``; the ranks are then found on that
-    histogram, whose size is bounded by the number of distinct values, not
-    by the number of rows.  NULL values are ignored; a group with no
-    non-null value gets NULL.  Returns one row per group with a value.
+    NULL values are ignored; returns one row per group with a value.
     """
-    g = list(group_cols)
-    hist = (
-        df.where(F.col(value_col).isNotNull())
-        .groupBy(*g, value_col)
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    by_value = Window.partitionBy(*g).orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*g)
-    hist = (
-        hist.withColumn("_cum", F.sum("_c").over(by_value))
-        .withColumn("_n", F.sum("_c").over(whole))
-        .withColumn("_lo", F.floor((F.col("_n") + 1) / 2))
-        .withColumn("_hi", F.floor(F.col("_n") / 2) + 1)
-    )
-
-    def holds(rank):
-        return (F.col("_cum") - F.col("_c") < rank) & (F.col("_cum") >= rank)
-
-    v = F.col(value_col).cast("double")
-    return hist.groupBy(*g).agg(
-        ((F.max(F.when(holds(F.col("_lo")), v)) + F.max(F.when(holds(F.col("_hi")), v))) / 2).alias(out_col)
-    )
+    values = df.select(*group_cols, F.lit("").alias("_m"), F.col(value_col).cast("double").alias("_v"))
+    return exact_quantiles(values, group_cols, "_m", "_v", {out_col: 0.5}).select(*group_cols, out_col)
 
 
 def exact_quantiles(values: DataFrame, group_cols: Sequence[str], measure_col: str, value_col: str,
                     names: dict[str, float]) -> DataFrame:
     """Exact quantiles of several measures per group, linear between neighbours, from one histogram.
 
+    ``percentile`` would hold every value of a group in one aggregation buffer.
+    Here values are first counted, combined map-side, and ranks are found on the
+    counts, whose number is that of the distinct values, not of the rows.
+
     ``values`` has one row per value with the name of its measure.  For n sorted
     non-null values, the quantile at share q is the value at position q x (n - 1)
-    counted from 0.  Returns one row per group and measure with a column for
-    each name; a group without values of a measure has no row for it.
+    counted from 0.  Returns one row per group and measure with the number of
+    values as ``n`` and a column for each name; a group without values of a
+    measure has no row for it.
     """
     g = [*group_cols, measure_col]
     hist = values.where(F.col(value_col).isNotNull()).groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_c"))
@@ -64,4 +44,4 @@ def exact_quantiles(values: DataFrame, group_cols: Sequence[str], measure_col: s
         low, high, part = at(F.floor(place)), at(F.ceil(place)), F.max(place - F.floor(place))
         return low + part * (high - low)
 
-    return hist.groupBy(*g).agg(*[quantile(share).alias(name) for name, share in names.items()])
+    return hist.groupBy(*g).agg(F.max("_n").alias("n"), *[quantile(share).alias(name) for name, share in names.items()])

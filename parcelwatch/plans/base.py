@@ -64,7 +64,7 @@ def base_order_dataset(order_lines: DataFrame, checkouts: DataFrame, subsidies:
     delivered twice count once; a line's subsidy rows are added up.
     """
     end = as_of - dt.timedelta(days=1)
-    t = base_lines(order_lines, as_of, cfg).distinct().select(
+    t = base_lines(order_lines, as_of, cfg).select(
         F.date_format("fulfillment_create_date", "yyyy-MM-dd").alias("fulfillment_date"),
         F.weekofyear("fulfillment_create_date").alias("fulfillment_week"),
         F.weekofyear("delivery_date").alias("delivery_week"),
@@ -81,7 +81,7 @@ def base_order_dataset(order_lines: DataFrame, checkouts: DataFrame, subsidies:
         usd("shipping_fee_total").alias("shipping_fee_usd"),
         region_flag().alias("seller_buyer_region_flag"),
         parcel_stage().alias("package_stage"),
-    )
+    ).distinct()
     c = checkouts.where(
         ds_prefix_between(window_start(as_of, cfg.base_days), end) & in_markets(cfg)
     ).select(

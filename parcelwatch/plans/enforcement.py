@@ -158,7 +158,7 @@ def enforcement_volume_effect(enforcements: DataFrame, order_lines: DataFrame, s
     cases = enforcements.select("case_id", "seller_id", F.to_date("enforced_at").alias("_start")).distinct()
     lines = current_lines(order_lines).where(F.col("is_fulfilled") == 1).select(
         "seller_id", F.to_date("fulfillment_create_date").alias("_day"), "tracking_number"
-    ).distinct()
+    )
     j = lines.join(cases, "seller_id", "inner").withColumn(
         "offset", F.floor(F.datediff("_day", "_start") / 7).cast("int")
     ).where((F.col("offset") >= -span_weeks) & (F.col("offset") < span_weeks))

@@ -26,7 +26,11 @@ def _month_text(idx: Column) -> Column:
 
 
 def device_lines(order_lines: DataFrame, checkouts: DataFrame, as_of: dt.date, cfg: Config) -> DataFrame:
-    """High-risk 3PL lines with the checkout device of the same buyer and order (NULL devices dropped)."""
+    """High-risk 3PL lines with the checkout device of the same buyer and order (NULL devices dropped).
+
+    A redelivered checkout repeats its lines; callers count distinct values, so the
+    checkout log isn't shuffled for a distinct of its own.
+    """
     lines = partner_region_lines(order_lines, as_of, cfg.retention_days, cfg).select(
         "buyer_id", "order_number", "line_item_id", "sku_id",
         _month_index(F.col("fulfillment_create_date")).alias("m"),
@@ -34,7 +38,7 @@ def device_lines(order_lines: DataFrame, checkouts: DataFrame, as_of: dt.date, c
     c = checkouts.where(F.col("buyer_device_id").isNotNull()).select(
         F.col("buyer_account_id").alias("buyer_id"), F.col("order_id").alias("order_number"),
         F.col("buyer_device_id").alias("device"),
-    ).distinct()
+    )
     return lines.join(c, ["buyer_id", "order_number"], "inner")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from parcelwatch.config import DEFAULT_CONFIG, Config
 from parcelwatch.functions import day_range, money_avg, month_text, ratio, pct, week_start
-from parcelwatch.operators import dominant_value, exact_median, null_safe_join
+from parcelwatch.operators import dominant_value, exact_quantiles, null_safe_join
 from parcelwatch.plans.lines import current_parcels, scoped_lines, window_start
 from parcelwatch.sources import latest_snapshot
 
@@ -258,7 +258,7 @@ def threshold_calibration(order_lines: DataFrame, parcels: DataFrame, as_of: dt.
     """Medians of packages per order and per courier by market and dominant category or sub-region.
 
     Each seller-month joins the group named on most of its paid lines.  The
-    exact medians come from a value histogram (``exact_median``); with
+    exact medians come from a value histogram (``exact_quantiles``); with
     ``approx`` they come from ``percentile_approx``, a mergeable sketch.
     """
     col = {"category": "category_level2_name", "region": "shipping_sub_region_name"}[by]
@@ -270,23 +270,16 @@ def threshold_calibration(order_lines: DataFrame, parcels: DataFrame, as_of: dt.
     rows = null_safe_join(scores, group, keys, "left").select(
         "venture", "group_value", "packages_per_order", "packages_per_courier"
     )
-    gk = ["venture", "group_value"]
-    counts = rows.groupBy(*gk).agg(F.count(F.lit(1)).alias("sellers"))
+    gk, measures = ["venture", "group_value"], ["packages_per_order", "packages_per_courier"]
     if approx:
-        med = rows.groupBy(*gk).agg(
-            F.percentile_approx("packages_per_order", 0.5, 10000).alias("median_packages_per_order"),
-            F.percentile_approx("packages_per_courier", 0.5, 10000).alias("median_packages_per_courier"),
-        )
-        out = null_safe_join(counts, med, gk, "left")
-    else:
-        m1 = exact_median(rows, gk, "packages_per_order", "median_packages_per_order")
-        m2 = exact_median(rows, gk, "packages_per_courier", "median_packages_per_courier")
-        out = null_safe_join(null_safe_join(counts, m1, gk, "left"), m2, gk, "left")
-    return out.select(
-        *gk, "sellers",
-        F.col("median_packages_per_order").cast("double").alias("median_packages_per_order"),
-        F.col("median_packages_per_courier").cast("double").alias("median_packages_per_courier"),
-    )
+        return rows.groupBy(*gk).agg(F.count("*").alias("sellers"), *[
+            F.percentile_approx(m, 0.5, 10000).cast("double").alias(f"median_{m}") for m in measures])
+    # One histogram for both medians and, with a value that every row has, for the number of rows.
+    value = lambda name, v: F.struct(F.lit(name).alias("measure"), v.cast("double").alias("value"))
+    values = rows.select(*gk, F.inline(F.array(value("rows", F.lit(0)), *[value(m, F.col(m)) for m in measures])))
+    found = exact_quantiles(values, gk, "measure", "value", {"median": 0.5})
+    return found.groupBy(*gk).agg(F.max(F.when(F.col("measure") == "rows", F.col("n"))).alias("sellers"), *[
+        F.max(F.when(F.col("measure") == m, F.col("median"))).alias(f"median_{m}") for m in measures])
 
 
 def region_overlap_share(order_lines: DataFrame, scores: DataFrame, as_of: dt.date, min_score: int | None = None,

@@ -20,12 +20,19 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "parcelwatch", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app: str = "parcelwatch", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """A session with the recommended settings (the web UI stays off)."""
+    """A session with the recommended settings (the web UI stays off).
+
+    In local mode, shuffles have 8 partitions unless told otherwise; on a cluster
+    the number is Spark's own or that of its configuration, and adaptive
+    execution joins small ones.
+    """
     b = SparkSession.builder.master(master).appName(app)
     conf = dict(RECOMMENDED_CONF)
-    conf.update({"spark.sql.shuffle.partitions": str(shuffle_partitions), "spark.ui.enabled": "false"})
+    conf["spark.ui.enabled"] = "false"
+    if shuffle_partitions or master.startswith("local"):
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions or 8)
     conf.update(extra or {})
     for k, v in conf.items():
         b = b.config(k, v)

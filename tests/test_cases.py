@@ -21,7 +21,7 @@ def test_quantiles_equal_numpy(spark):
     names = {"least": 0.0, "low": 0.05, "middle": 0.5, "high": 0.95, "most": 1.0}
     got = {(r.g, r.m): tuple(r)[2:] for r in exact_quantiles(spark.createDataFrame(rows, "g string, m string, v double"), ["g"], "m", "v", names).collect()}
     assert set(got) == set(made)
-    assert all(np.allclose(got[key], np.quantile(values, list(names.values()))) for key, values in made.items())
+    assert all(np.allclose(got[key], [len(values), *np.quantile(values, list(names.values()))]) for key, values in made.items())
 
 
 def test_escalations_watch_the_latest_case_in_range(spark):
