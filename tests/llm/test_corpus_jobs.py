@@ -113,14 +113,48 @@ def test_language_model_base_and_whole_probability(docs, odd_texts, spark):
         t = tokens[3 if np.isnan(row.doc_id) else int(row.doc_id)]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(t), sum(seen[w] > 0 for w in t), total)
         assert row.base_score == pytest.approx(sum(np.log10((seen[w] + 1) / (total + kinds + 1)) for w in t)) and row.score < 0
-    # All words of three letters from a small alphabet, with their end, have a probability of at most 1 together.
-    learnt = ["abca", "abcb", "abab"]
-    counts = next(ppm.count_short_contexts([pa.record_batch([pa.array(learnt), pa.array([5, 2, 1])], ["word", "count"])]))
-    short = ppm.ShortContexts.learn(counts["code"].to_numpy(), counts["count"].to_numpy())
-    assert (10.0 ** short.table.astype(float)).sum(1) == pytest.approx(1, abs=1e-3)
-    words = ["abc" + x for x in ("", "a", "b", "c", "aa", "ab", "ba", "d")]
-    cost = ppm.branch_costs(pa.array(words), np.array([0, 5, 2, 0, 0, 0, 0, 0]), short, 8, 2)
-    assert (10.0**cost).sum() < 7 / 10 and cost[1] > cost[2] > cost[3]
+
+
+def slow_costs(seen, text):
+    """log10 probability of each byte by the definition: longest context first, escapes by the number of kinds, exclusion."""
+    pad = "\n" * ppm.DEPTH
+
+    def distribution(context):
+        shorter = distribution(context[1:]) if context else np.full(256, 1 / 256)
+        counts = np.zeros(256)
+        for (before, byte), n in seen.items():
+            if before.endswith(context):
+                counts[ord(byte)] += n
+        if not counts.any():
+            return shorter
+        kinds, rest = (counts > 0).sum(), np.where(counts > 0, 0, shorter)
+        return np.where(counts > 0, counts, kinds * rest / max(rest.sum(), 1e-9)) / (counts.sum() + kinds)
+
+    whole = pad + text
+    return [np.log10(distribution(whole[i - ppm.DEPTH : i])[ord(whole[i])]) for i in range(ppm.DEPTH, len(whole))]
+
+
+def test_running_text_is_scored_as_defined(spark):
+    texts = ["the cat sat on the mat", "The  mat sat\n on the", "", "cats", "a cat the hat zzz", None]
+    run = ["".join(w + " " for w in words_of((text or "").lower())) + "\n" for text in texts]
+    padded = ["\n" * ppm.DEPTH + text for text in run[:4]]
+    seen = Counter((text[i - ppm.DEPTH : i], text[i]) for text in padded for i in range(ppm.DEPTH, len(text)))
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = {row.doc_id: row.score for row in ppm.score_documents(docs, docs["doc_id"] >= 4).collect()}
+    assert got == pytest.approx({i: sum(slow_costs(seen, text)) for i, text in enumerate(run)}, rel=1e-5)
+    small = {row.doc_id: row.score for row in ppm.score_documents(docs, docs["doc_id"] >= 4, nodes=40).collect()}
+    assert small[0] < got[0] < 0 and all(np.isfinite(score) for score in small.values())
+
+
+def test_shuffled_words_are_less_likely(spark):
+    """Ordinary sentences, made from a few patterns, against the same words in another order."""
+    rng = np.random.default_rng(2)
+    pick = lambda *words: str(rng.choice(words))
+    made = [" ".join(f"the {pick('cat', 'dog', 'old man')} {pick('sat on', 'looked at', 'walked to')} a {pick('mat', 'tree', 'river')}." for _ in range(6)) for _ in range(300)]
+    mixed = [" ".join(rng.permutation(text.split())) for text in made[:50]]
+    docs = spark.createDataFrame([*enumerate(made + mixed)], "doc_id long, text string")
+    got = {row.doc_id: row.score for row in ppm.score_documents(docs, (docs["doc_id"] < 50) | (docs["doc_id"] >= 300)).collect()}
+    assert all(got[i] > got[300 + i] for i in range(50))
 
 
 def test_benchmark_matches_equal_brute_force(spark, docs, odd_texts):
