@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwatch.llm import decontamination, language, near_duplicates, packing, repeated_passages
@@ -22,14 +22,19 @@ RECOGNISED = 0.1
 
 
 def _beside_text(docs: DataFrame) -> DataFrame:
-    """text and, as `_doc`, all columns, which no operator then takes for its own."""
-    return docs.select("text", F.struct(*docs.columns).alias("_doc"))
+    """text and, as `_doc`, all other columns, which no operator then takes for its own."""
+    return docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("_doc"))
+
+
+def _as_before(found: DataFrame, docs: DataFrame, **new: Column) -> DataFrame:
+    """The columns of docs again, some of them anew."""
+    return found.select(*((F.col("text") if c == "text" else new.get(c, F.col(f"_doc.`{c}`"))).alias(c) for c in docs.columns))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts that are null, have no letter or look like none of them go."""
     judged = language.identify(_beside_text(docs), language.fit_language(docs))
-    return judged.where((F.col("lang_pred") != "und") & (F.col("score") >= RECOGNISED)).select("_doc.*")
+    return _as_before(judged.where((F.col("lang_pred") != "und") & (F.col("score") >= RECOGNISED)), docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,8 +46,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     """Texts without passages of 35 words that occur more than once; documents of which nothing is left go."""
     left = repeated_passages.remove_repeats(_beside_text(docs)).where("n_words = 0 or n_removed < n_words")
     kind = dict(docs.dtypes).get("n_chars", "long")
-    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast(kind)}
-    return left.select(*(new.get(c, F.col(f"_doc.`{c}`")).alias(c) for c in docs.columns))
+    return _as_before(left, docs, n_chars=F.char_length("text").cast(kind))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

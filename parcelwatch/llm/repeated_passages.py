@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType
 
 from parcelwatch.llm.filters import key_table, may_have
 from parcelwatch.llm.text import WHITE_SPACE, Words, distinct, flat_ranges, mix, range_hashes, use_small_batches, word_blocks
@@ -71,19 +70,15 @@ def _text_key(block: Words) -> np.ndarray:
     return np.where(block.counts() > 0, range_hashes(block.hashes, block.bounds[:-1], block.bounds[1:]), 0).view(np.int64)
 
 
-@F.arrow_udf(LongType())
-def text_key(texts: pa.Array) -> pa.Array:
-    """Equal for texts with the same words."""
-    return pa.array(np.concatenate([*map(_text_key, word_blocks(texts, WHITE_SPACE)), np.zeros(0, np.int64)]))
+def _look_up(keys):
+    @F.arrow_udf("struct<text_key long, may boolean, n_words long>")
+    def look_up(texts: pa.Array) -> pa.Array:
+        """A key that texts with the same words share, whether it may be among the given ones, and the number of words."""
+        found = [(_text_key(block), block.counts()) for block in word_blocks(texts, WHITE_SPACE)]
+        own, words = (np.concatenate([*(x[i] for x in found), np.zeros(0, np.int64)]) for i in (0, 1))
+        return pa.StructArray.from_arrays([pa.array(own), pa.array(may_have(keys.value, own)), pa.array(words)], ["text_key", "may", "n_words"])
 
-
-def _known(keys):
-    @F.arrow_udf(BooleanType())
-    def known(hashes: pa.Array) -> pa.Array:
-        """Whether a key with this hash may be in the table."""
-        return pa.array(may_have(keys.value, hashes.to_numpy(zero_copy_only=False)))
-
-    return known
+    return look_up.asNondeterministic()  # else Spark runs it once more for a filter on what it returns
 
 
 def _cut(window: int):
@@ -165,10 +160,10 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     repeats.write.parquet(at := fresh_dir(docs.sparkSession, "repeats"))
     repeats = docs.sparkSession.read.parquet(at)
     # Only texts that may have repeats are dealt out to meet them; the others stay where they are read.
-    known = docs.sparkSession.sparkContext.broadcast(key_table(repeats, F.xxhash64("text_key")))
-    texts = docs.select(F.struct(*names).alias("_row"), F.col("text").cast("string").alias("_text")).withColumn("text_key", text_key("_text"))
-    texts = texts.withColumn("_may", _known(known)(F.xxhash64("text_key")))
-    none = F.lit(None).cast(repeats.schema["stretches"].dataType).alias("stretches")
-    dealt = texts.where("_may").drop("_may").join(repeats, "text_key", "left").select("_row", "_text", "stretches")
-    found = dealt.union(texts.where("not _may").select("_row", "_text", none)).select("_row", _cut(window)("_text", "stretches").alias("_cut"))
-    return found.select(*(F.col("_cut.text" if c == "text" else f"_row.`{c}`").alias(c) for c in names), "_cut.n_words", "_cut.n_removed")
+    known = docs.sparkSession.sparkContext.broadcast(key_table(repeats, F.col("text_key")))
+    others = [c for c in names if c != "text"] or [F.lit(None).alias("_none")]
+    texts = docs.select(F.struct(*others).alias("_row"), F.col("text").cast("string").alias("text"))
+    texts = texts.withColumn("_found", _look_up(known)("text")).select("_row", "text", "_found.*")
+    dealt = texts.where("may").join(repeats, "text_key", "left").select("_row", _cut(window)("text", "stretches").alias("_cut")).select("_row", "_cut.*")
+    whole = texts.where("not may").select("_row", "text", "n_words", F.lit(0).cast("long").alias("n_removed"))
+    return dealt.union(whole).select(*((F.col("text") if c == "text" else F.col(f"_row.`{c}`")).alias(c) for c in names), "n_words", "n_removed")
