@@ -2,8 +2,9 @@
 
 Each batch of training documents is a shard with a suffix array over its words.
 Every window of the benchmark is looked up in it by binary search, which gives
-all verbatim occurrences and where they are.  Only stretches of words that the
-benchmark knows can match, so only their suffixes are sorted.
+all verbatim occurrences and where they are; adjoining ones of an item make up
+its longest match at that place.  Only stretches of words that the benchmark
+knows can match, so only their suffixes are sorted.
 """
 
 from __future__ import annotations
@@ -13,38 +14,38 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelwatch.llm.text import NOT_ALPHANUMERIC, Words, use_small_batches, word_blocks
+from parcelwatch.llm.text import NOT_ALPHANUMERIC, Words, flat_ranges, use_small_batches, word_blocks
 
-MATCHES = "row long, doc_id long, n_words long, n_hit long, hits binary, items array<string>"
+MATCHES = "row long, doc_id long, n_words long, passages array<struct<start: long, n_words: long, item_id: string>>"
 
 
 class ItemWindows:
-    """The distinct windows of some benchmark items, as numbered words in order."""
+    """The distinct windows of some benchmark items, as numbered words in order, with the items that have them."""
 
-    def __init__(self, item_ids: list, texts: pa.Array, window: int):
-        windows: dict[tuple[int, ...], set[str]] = {}
+    def __init__(self, texts: pa.Array, window: int):
+        windows: dict[tuple[int, ...], set[int]] = {}
         self.window = window
         for block in word_blocks(texts, NOT_ALPHANUMERIC, lower=True):
             for i in range(len(block)):
                 words = tuple(block.hashes[block.bounds[i] : block.bounds[i + 1]].tolist())
                 for at in range(max(1, len(words) - window + 1) if words else 0):
-                    windows.setdefault(words[at : at + window], set()).add(str(item_ids[block.first + i]))
+                    windows.setdefault(words[at : at + window], set()).add(block.first + i)
         self.vocabulary = np.unique(np.array([w for key in windows for w in key], np.uint64))
-        self.owners = list(windows.values())
+        self.owners = np.array([item for own in windows.values() for item in sorted(own)], np.int64)
+        self.n_owners = np.array([len(own) for own in windows.values()], np.int64)
         self.lengths = np.array([len(key) for key in windows], np.int64)
         self.words = np.zeros((len(windows), window), np.int32)  # 0 fills up, words count from 1
         for i, key in enumerate(windows):
             self.words[i, : len(key)] = np.searchsorted(self.vocabulary, np.array(key, np.uint64)) + 1
 
-    def find(self, block: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(first word, number of the window) of all occurrences in a block of texts, with the words that they cover."""
-        n, covered = len(block.hashes), np.zeros(len(block.hashes) + 1, np.int64)
-        none = np.zeros(0, np.int64)
+    def find(self, block: Words) -> tuple[np.ndarray, np.ndarray]:
+        """(first word, number of the window) of all occurrences in a block of texts."""
+        n, none = len(block.hashes), np.zeros(0, np.int64)
         if not n or not len(self.words):
-            return none, none, covered[:n] > 0
+            return none, none
         at = np.minimum(np.searchsorted(self.vocabulary, block.hashes), len(self.vocabulary) - 1)
         known = self.vocabulary[at] == block.hashes
         text = np.concatenate([np.where(known, at + 1, 0), np.zeros(self.window, np.int64)]).astype(np.int32)
@@ -61,12 +62,24 @@ class ItemWindows:
         last = self.words.copy()
         last[np.arange(self.window) >= self.lengths[:, None]] = np.iinfo(np.int32).max
         lo, hi = np.searchsorted(keys, wanted, "left"), np.searchsorted(keys, _sortable(last), "right")
-        found = hi - lo
-        places = np.repeat(lo - (np.cumsum(found) - found), found) + np.arange(found.sum())
-        start, which = suffixes[places], np.repeat(np.arange(len(found)), found)
-        np.add.at(covered, start, 1)
-        np.add.at(covered, start + self.lengths[which], -1)
-        return start, which, np.cumsum(covered)[:n] > 0
+        return suffixes[flat_ranges(lo, hi - lo)], np.repeat(np.arange(len(lo)), hi - lo)
+
+    def passages(self, block: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(text, first word in it, number of words, item) of each longest match, by text and place."""
+        start, which = self.find(block)
+        n = self.n_owners[which]
+        item = self.owners[flat_ranges((np.cumsum(self.n_owners) - self.n_owners)[which], n)]
+        start, length = np.repeat(start, n), np.repeat(self.lengths[which], n)
+        order = np.lexsort((start, item))
+        start, length, item = start[order], length[order], item[order]
+        text = np.searchsorted(block.bounds, start, "right") - 1
+        # An item shorter than a window matches as a whole, each time for itself.
+        joined = (np.diff(item) == 0) & (np.diff(text) == 0) & (np.diff(start) == 1) & (length[1:] == self.window)
+        first = np.flatnonzero(np.append(True, ~joined)[: len(start)])
+        last = np.append(first[1:], len(start))[: len(first)] - 1
+        begin, size = start[first] - block.bounds[text[first]], start[last] + length[last] - start[first]
+        order = np.lexsort((item[first], size, begin, text[first]))
+        return text[first][order], begin[order], size[order], item[first][order]
 
 
 def _sortable(rows: np.ndarray) -> np.ndarray:
@@ -75,17 +88,25 @@ def _sortable(rows: np.ndarray) -> np.ndarray:
     return rows.view(f"S{4 * rows.shape[1]}").ravel()
 
 
-def _spans(covered: np.ndarray) -> bytes:
-    """The stretches of covered words as pairs of first word and end."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], covered, [False]]).astype(np.int8)))
-    return edges.astype("<i8").tobytes()
+def _covered(passages: Column) -> Column:
+    """The number of distinct words in passages that are sorted by their start."""
+    zero = F.lit(0).cast("long")
+
+    def add(so_far: Column, passage: Column) -> Column:
+        end = passage["start"] + passage["n_words"]
+        new = F.greatest(zero, end - F.greatest(so_far["end"], passage["start"]))
+        return F.struct((so_far["total"] + new).alias("total"), F.greatest(so_far["end"], end).alias("end"))
+
+    return F.aggregate(passages, F.struct(zero.alias("total"), zero.alias("end")), add, lambda done: done["total"])
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13, block_bytes: int = 32 << 20) -> DataFrame:
-    """For each document its words, the words inside a benchmark window and the items that these windows are from.
+    """For each document its words, the words inside a benchmark window and the passages and items that these are from.
 
     A window is so many consecutive words of an item, or a whole shorter item.
-    Returns doc_id, n_words, n_hit and items (item ids as sorted strings).
+    A passage is a longest stretch of a document all of whose windows stand in
+    one item.  Returns doc_id, n_words, n_hit, items (item ids as sorted strings)
+    and passages (start, counted in words from 0, n_words and item_id; by start).
     Null texts have no words; items with no words match nothing; rows that are
     repeated are judged each for itself.  Other columns are not read.
 
@@ -97,52 +118,31 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 13, b
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = 1 + size // block_bytes
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    if n_blocks > 1:
-        docs = docs.withColumn("row", F.monotonically_increasing_id())
-    else:
-        docs = docs.withColumn("row", F.lit(0).cast("long"))
+    docs = docs.withColumn("row", F.monotonically_increasing_id() if n_blocks > 1 else F.lit(0).cast("long"))
     found = []
     for k in range(n_blocks):
         held = items.where(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == k).toArrow()
         windows = docs.sparkSession.sparkContext.broadcast((held["item_id"].to_pylist(), held["text"].to_pylist()))
 
         def match(batches: Iterator[pa.RecordBatch], windows=windows) -> Iterator[pa.RecordBatch]:
-            item_ids, texts = windows.value
-            index = ItemWindows(item_ids, pa.array(texts, pa.string()), window)
+            item_ids, texts = (pa.array(values, pa.string()) for values in windows.value)
+            index = ItemWindows(texts, window)
             for batch in batches:
-                hits, n_hit, items_of, n_words = [], [], [], []
+                n_words, parts = [np.zeros(0, np.int64)], [np.zeros((4, 0), np.int64)]
                 for block in word_blocks(batch.column("text"), NOT_ALPHANUMERIC, lower=True):
-                    start, which, covered = index.find(block)
-                    owners: dict[int, set[str]] = {}
-                    for doc, w in zip((np.searchsorted(block.bounds, start, "right") - 1).tolist(), which.tolist()):
-                        owners.setdefault(doc, set()).update(index.owners[w])
-                    n_words += block.counts().tolist()
-                    n_hit += np.bincount(block.owner()[covered], minlength=len(block)).tolist()
-                    items_of += [sorted(owners.get(i, ())) for i in range(len(block))]
-                    hits += [_spans(covered[block.bounds[i] : block.bounds[i + 1]]) if i in owners else b"" for i in range(len(block))]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("row"), batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(hits, pa.binary()), pa.array(items_of, pa.list_(pa.string()))],
-                    ["row", "doc_id", "n_words", "n_hit", "hits", "items"],
-                )
+                    n_words.append(block.counts())
+                    parts.append(np.stack(index.passages(block)))
+                    parts[-1][0] += block.first
+                text, start, length, item = np.concatenate(parts, 1)
+                passages = pa.StructArray.from_arrays([pa.array(start), pa.array(length), item_ids.take(pa.array(item))], ["start", "n_words", "item_id"])
+                bounds = pa.array(np.searchsorted(text, np.arange(len(batch) + 1)), pa.int32())
+                yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), pa.array(np.concatenate(n_words), pa.int64()), pa.ListArray.from_arrays(bounds, passages)], ["row", "doc_id", "n_words", "passages"])
 
         found.append(docs.mapInArrow(match, MATCHES))
-    if n_blocks == 1:
-        return found[0].select("doc_id", "n_words", "n_hit", "items")
-    # Windows of different blocks may cover the same words.
-    merged = reduce(DataFrame.unionAll, found).groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.collect_list("hits").alias("hits"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    return merged.mapInArrow(_count_hits, "doc_id long, n_words long, n_hit long, items array<string>")
-
-
-def _count_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The number of distinct words in the spans of each row."""
-    for batch in batches:
-        n_hit = []
-        for spans in batch.column("hits").to_pylist():
-            total = end = 0
-            for a, b in sorted(pair for one in spans for pair in np.frombuffer(one, "<i8").reshape(-1, 2).tolist()):
-                total, end = total + max(0, b - max(a, end)), max(end, b)
-            n_hit.append(total)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_words"), pa.array(n_hit, pa.int64()), batch.column("items")], ["doc_id", "n_words", "n_hit", "items"])
+    matches = found[0]
+    if n_blocks > 1:
+        matches = reduce(DataFrame.unionAll, found).groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("passages"))).alias("passages"))
+    return matches.select("doc_id", "n_words", _covered(F.col("passages")).alias("n_hit"), F.array_sort(F.array_distinct("passages.item_id")).alias("items"), "passages")
 
 
 def is_contaminated(n_hit: str = "n_hit", n_words: str = "n_words"):

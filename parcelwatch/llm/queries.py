@@ -54,8 +54,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is a good one, learnt from the labelled ones by co-training."""
     docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
-    model = cotraining.fit_quality(labelled_sample(docs, labels, "quality", 4000, unknown=-1), ["lang", "source"], "n_chars")
-    return cotraining.score_quality(docs, model, ["lang", "source"], "n_chars").withColumn("kept", F.col("quality_score") >= 0.5)
+    return cotraining.judge_quality(docs, labels, ["lang", "source"], "n_chars").withColumn("kept", F.col("quality_score") >= 0.5)
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,9 +89,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which documents hold passages of benchmark items, and of how many."""
+    """Which documents hold passages of benchmark items, of how many, and where."""
     found = decontamination.benchmark_matches(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
-    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), decontamination.items_digest().alias("items_sha256"), decontamination.is_contaminated().alias("contaminated"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), decontamination.items_digest().alias("items_sha256"), decontamination.is_contaminated().alias("contaminated"), "passages")
 
 
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,15 +30,13 @@ def bounded_sample(rows: DataFrame, label: str, most: int) -> pa.Table:
     return rows.where(_share(rows, label, most)).orderBy(F.xxhash64(*rows.columns)).toArrow()
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, unknown: int | None = None) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
     """docs with their label, for about `most` doc_ids of each label at most.
 
     Only these doc_ids are sent to the documents, so that no text is shuffled.
     A document with contradicting labels gets the highest; those without any are
-    left out, or sampled with the label `unknown`.
+    left out.
     """
     known = labels.groupBy("doc_id").agg(F.max(label).cast("int").alias(label))
-    ids = docs.select("doc_id").distinct().join(known, "doc_id", "inner" if unknown is None else "left")
-    if unknown is not None:
-        ids = ids.withColumn(label, F.coalesce(label, F.lit(unknown)))
+    ids = docs.select("doc_id").distinct().join(known, "doc_id")
     return docs.drop(label).join(F.broadcast(ids.where(_share(ids, label, most))), "doc_id")

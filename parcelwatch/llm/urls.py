@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _A_TO_Z = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Host and path suffixes share so many slots, which bounds the tables of their statistics.
+_SUFFIX_SLOTS = 1 << 14
 FEATURES = (
     *("host_length", "path_length", "query_length", "depth", "host_labels", "host_digits", "path_digits"),
     *("hyphens", "parameters", "has_fragment", "entropy", "longest_label", "domain_blocked", "ending_blocked"),
@@ -67,6 +69,7 @@ def lexical(urls: DataFrame, url: str = "url") -> DataFrame:
     text, host, path = F.coalesce(F.col(url).cast("string"), F.lit("")), F.col("host"), F.col("path")
     query = F.regexp_extract(text, r"(?s)\?([^#]*)", 1)
     number = lambda value: value.cast("double")
+    slot = lambda suffix: F.pmod(F.xxhash64(suffix), F.lit(_SUFFIX_SLOTS))
     share = lambda pattern, whole: F.regexp_count(whole, F.lit(pattern)) / F.greatest(F.char_length(whole), F.lit(1))
     return found.withColumns(
         {
@@ -82,15 +85,15 @@ def lexical(urls: DataFrame, url: str = "url") -> DataFrame:
             "has_fragment": number(text.contains("#").cast("int")),
             "entropy": _entropy(F.concat(host, path)),
             "longest_label": F.array_max(F.transform(F.split(host, r"[.-]"), lambda label: F.char_length(label))).cast("double"),
-            "_domain": F.substring_index(host, ".", -1),
-            "_ending": F.regexp_extract(path, r"(\.[A-Za-z0-9]{1,5}|/)\z", 1),
+            "_domain": slot(F.substring_index(host, ".", -1)),
+            "_ending": slot(F.regexp_extract(path, r"(\.[A-Za-z0-9]{1,5}|/)\z", 1)),
         }
     )
 
 
 @dataclass
 class UrlModel:
-    """Trees and the share of blocked URLs for each host and path suffix; without trees, one verdict for all."""
+    """Trees and the share of blocked URLs for each slot of host and path suffixes; without trees, one verdict for all."""
 
     trees: object | None
     suffixes: dict[str, DataFrame]
@@ -98,7 +101,7 @@ class UrlModel:
 
     def _described(self, rows: DataFrame) -> DataFrame:
         for name, table in self.suffixes.items():
-            rows = rows.join(table, f"_{name}", "left").withColumn(f"{name}_blocked", F.coalesce(f"{name}_blocked", F.lit(self.usual)))
+            rows = rows.join(F.broadcast(table), f"_{name}", "left").withColumn(f"{name}_blocked", F.coalesce(f"{name}_blocked", F.lit(self.usual)))
         return rows
 
     def score(self, urls: DataFrame, url: str = "url") -> DataFrame:

@@ -157,20 +157,32 @@ def test_shuffled_words_are_less_likely(spark):
     assert all(got[i] > got[300 + i] for i in range(50))
 
 
-def test_benchmark_matches_equal_brute_force(spark, docs, odd_texts):
-    items = {"1": " ".join(odd_texts[5].split()[10:40]), "2": "W1 other", "3": "", "4": None, "5": "tie tie"}
+@pytest.mark.parametrize("block_bytes", [32 << 20, 100])
+def test_benchmark_matches_equal_brute_force(spark, docs, odd_texts, block_bytes):
+    """With and without a benchmark that takes several blocks."""
+    long = odd_texts[5].split()
+    items = {"1": " ".join(long[10:40]), "2": "W1 other", "3": "", "4": None, "5": "tie tie", "6": " ".join(long[30:60] + long[100:120]), "7": "same " * 20}
     benchmark = spark.createDataFrame([*items.items(), ("5", "tie tie")], "item_id string, text string")
     cut = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
     windows = {k: {tuple(w[i : i + 13]) for i in range(max(1, len(w) - 12))} for k, text in items.items() if (w := cut(text))}
-    for row in decontamination.benchmark_matches(docs, benchmark).collect():
-        w, hit, found = cut(odd_texts[3 if row.doc_id is None else row.doc_id]), set(), set()
+    n_passages = 0
+    for row in decontamination.benchmark_matches(docs, benchmark, block_bytes=block_bytes).collect():
+        w, hit, passages = cut(odd_texts[3 if row.doc_id is None else row.doc_id]), set(), []
         for key, own in windows.items():
-            for size in {len(x) for x in own}:
-                for i in range(len(w) - size + 1):
-                    if tuple(w[i : i + size]) in own:
-                        hit |= set(range(i, i + size))
-                        found.add(key)
-        assert (row.n_words, row.n_hit, row["items"]) == (len(w), len(hit), sorted(found))
+            size = len(next(iter(own)))
+            found = [i for i in range(len(w) - size + 1) if tuple(w[i : i + size]) in own]
+            hit |= {k for i in found for k in range(i, i + size)}
+            for i in found:
+                if size == 13 and passages and passages[-1][2] == key and passages[-1][0] + passages[-1][1] == i + 12:
+                    passages[-1] = (passages[-1][0], passages[-1][1] + 1, key)
+                else:
+                    passages.append((i, size, key))
+        assert (row.n_words, row.n_hit, row["items"]) == (len(w), len(hit), sorted({key for _, _, key in passages}))
+        assert [tuple(p) for p in row.passages] == sorted(passages)
+        n_passages += len(passages)
+    assert n_passages > 5
+    assert decontamination.benchmark_matches(docs.limit(0), benchmark).count() == 0
+    assert decontamination.decontaminate(docs, benchmark.limit(0)).count() == docs.count()
 
 
 def test_quality_rules_equal_brute_force(docs, odd_texts):
@@ -197,6 +209,53 @@ def test_url_rules_and_odd_urls(spark):
     assert urls.fit_url_model(rows.selectExpr("url", "cast(null as int) as blocked")).score(rows).first().block_score == 0
 
 
+def test_suffix_statistics_are_joined_without_a_shuffle(spark, capsys):
+    """Most hosts end in the same way; their rows must not meet in one task."""
+    rows = spark.range(400).selectExpr("concat('http://h', id, if(id % 9 = 0, '.org/a', '.com/b')) as url", "cast(id % 9 = 0 as int) as blocked")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scored = urls.fit_url_model(rows, trees=2).score(rows)
+        scored.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert scored.where("(block_score >= 0.5) != (blocked = 1)").count() == 0
+        assert urls.fit_url_model(rows.limit(0)).score(rows.limit(0)).count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_quality_of_documents_whose_labels_were_not_seen(spark, sf01):
+    docs, labels = spark.read.parquet(f"{sf01}/documents.parquet"), spark.read.parquet(f"{sf01}/labels.parquet")
+    unseen = labels["doc_id"] % 3 == 0
+    found = cotraining.judge_quality(docs, labels.where(~unseen), ["lang", "source"], "n_chars")
+    assert found.count() == docs.count()
+    both = found.join(labels.where(unseen), "doc_id").toPandas()
+    assert len(both) > 50 and ((both.quality == 1) == (both.quality_score >= 0.5)).mean() > 0.9
+
+
+def test_all_unlabelled_documents_take_part_in_co_training(spark):
+    """Made-up features: the surest rows of a pool of 20,000 are found, however it is partitioned."""
+    rng = np.random.default_rng(4)
+    width = cotraining._TEXT_FEATURES
+    x = np.concatenate([rng.normal(size=(20000, width)), rng.integers(0, 64, (20000, 2)), rng.random((20000, 1))], 1).astype(np.float32).astype(float)
+    text = cotraining.Logistic(True).fit(x[:500, :width], (x[:500, 0] > 0).astype(int))
+    meta = cotraining.Logistic(False).fit(cotraining._spread(x[:500, width:]), (x[:500, -1] > 0.5).astype(int))
+    model = cotraining.QualityModel(text, meta)
+    pool = spark.createDataFrame(pa.table({"features": pa.array(x.tolist(), pa.list_(pa.float32()))})).repartition(7)
+    for view, (rows, labels) in enumerate(cotraining._surest(pool, model, 30, 0.6)):
+        logit = model.views(x)[:, view]
+        for value, best in ((1, np.sort(logit)[-30:]), (0, np.sort(logit)[:30])):
+            assert np.allclose(np.sort(model.views(rows[labels == value])[:, view]), best)
+
+
+def test_quality_takes_odd_rows(spark, docs):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(10)] + [(None, 1), (5, None), (5, 0)], "doc_id long, quality int")
+    scores = [row.quality_score for row in cotraining.judge_quality(docs, labels, ["lang", "key"], "n_chars").collect()]
+    assert len(scores) == 16 and all(0 <= s <= 1 for s in scores) and len(set(scores)) > 1
+    assert {row.quality_score for row in cotraining.judge_quality(docs, labels.limit(0), ["lang"]).collect()} == {0.5}
+    assert cotraining.judge_quality(docs.limit(0), labels, ["lang"]).count() == 0
+
+
 def test_network_gradients():
     rng = np.random.default_rng(0)
     net = toxicity.Network(3)
@@ -233,7 +292,7 @@ def test_scorers_take_odd_rows_and_empty_tables(docs):
     assert len(scores) == 16 and scores[0] == 0 and all(0 <= s <= 1 for s in scores.values())
     none = docs.limit(0)
     assert language.fit_language(none) is None and language.identify(none, None).count() == 0
-    for result in (toxicity.score_toxicity(none, toxic), cotraining.score_quality(none, None, ["lang"]), near_duplicates.near_duplicates(none), repeated_passages.remove_repeats(none), packing.pack_documents(none, RANKS), ppm.score_documents(none, none["doc_id"] == 1)):
+    for result in (toxicity.score_toxicity(none, toxic), near_duplicates.near_duplicates(none), repeated_passages.remove_repeats(none), packing.pack_documents(none, RANKS), ppm.score_documents(none, none["doc_id"] == 1)):
         assert result.count() == 0
 
 
