@@ -7,6 +7,7 @@ megabyte at a time, so memory doesn't grow with the batch.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -129,6 +130,13 @@ def buffer_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8), bounds
 
 
+def release_memory() -> None:
+    """Give freed memory back to the machine; Spark keeps Python workers waiting for more tasks with all that they hold."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(number of the first text, bytes, where texts begin in them) for runs of whole texts.
 
@@ -140,6 +148,7 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int
         hi = max(lo + 1, int(np.searchsorted(bounds, bounds[lo] + limit, "right")) - 1)
         yield lo, data[bounds[lo] : bounds[hi]], bounds[lo : hi + 1] - bounds[lo]
         lo = hi
+    release_memory()
 
 
 def word_blocks(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, lower: bool = False, block_bytes: int = BLOCK_BYTES) -> Iterator[Words]:
