@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from parcelwatch.config import DEFAULT_CONFIG, Config
+from parcelwatch.functions import ts_lit
 from parcelwatch.operators import dominant_value
 from parcelwatch.plans import rule
 from parcelwatch.session import read_if_exists
@@ -62,100 +60,91 @@ def coverage_batch_writer(log_path: str, coverage_path: str, commission_usd: flo
 LINE_SCHEMA = ("order_number long, line_item_id string, fulfillment_create_date timestamp_ntz, buyer_id long, seller_id long, "
                "paid_price double, exchange_rate double, tracking_number string, shipping_sub_region_name string")
 _LINE_COLUMNS = [column.split()[0] for column in LINE_SCHEMA.split(", ")]
-_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "ignoreNullFields": "true"}
 
 
-def _collect_order(lateness_ms: int, remember_ms: int):
-    """The state function of one order: gather its lines, hand them on when it closes, then only name late ones.
+def _lines_without_order(spark: SparkSession, number: int, now: dt.datetime | None = None) -> DataFrame:
+    """So many lines that tell nothing but the time."""
+    value = lambda name: ts_lit(now) if now and name == "fulfillment_create_date" else F.lit(None)
+    return spark.range(number).select(*[value(name).cast(kind).alias(name) for name, kind in (column.split() for column in LINE_SCHEMA.split(", "))])
 
-    Spark's watermark trails the newest line by both times, so that late lines
-    still get here; timers are set that much earlier.
-    """
-
-    def collect(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if key[0] is None:  # lines without an order only move the time on
-            return
-        closed, last, lines = state.get if state.exists else (False, 0, [])
-        watermark = state.getCurrentWatermarkMs()
-        if state.hasTimedOut and closed:
-            state.remove()
-            return
-        for rows in [] if state.hasTimedOut else batches:
-            if closed:
-                yield pd.DataFrame({"line": rows["line"], "late": True})
-            else:
-                lines = list(dict.fromkeys([*lines, *rows["line"]]))
-                last = max(last, int(rows["ms"].max()))
-        if not closed and (state.hasTimedOut or last - remember_ms <= watermark):
-            yield pd.DataFrame({"line": lines, "late": False})
-            closed, lines = True, []
-        state.update((closed, last, lines))
-        state.setTimeoutTimestamp(max(last if closed else last - remember_ms, watermark + 1))
-
-    return collect
 
-
-def closed_order_lines(lines: DataFrame, lateness: dt.timedelta = dt.timedelta(minutes=10),
-                       remember: dt.timedelta = dt.timedelta(days=10)) -> DataFrame:
-    """The lines of each order, all at once when the order closes, and late ones as they come (``late``).
+def rule_from_lines_writer(out_dir: str, seller_profiles: DataFrame, lateness: dt.timedelta = dt.timedelta(minutes=10),
+                           remember: dt.timedelta = dt.timedelta(days=10), cfg: Config = DEFAULT_CONFIG,
+                           threshold_usd: float | None = None, min_cheap_items: int | None = None,
+                           high_risk_region: str | None = None):
+    """A ``foreachBatch`` function deciding the orders that close with each micro-batch of lines, by the batch rule.
 
     An order closes once the stream has passed its last line by ``lateness``.  A
     line that comes later is late, however new it is itself, so no order is
-    handed on twice.  Exact repeats count once.  An order's lines are kept until
-    it closes, and only its number for ``remember`` after that; lines older than
-    both times together are dropped by Spark, which reports their number.
-    """
-    s = lines.select(F.to_json(F.struct(*_LINE_COLUMNS), _JSON).alias("line"), "order_number", event_time("fulfillment_create_date").alias("_ts"))
-    s = s.withColumn("ms", F.unix_millis("_ts")).withWatermark("_ts", f"{int((lateness + remember).total_seconds())} seconds")
-    ms = [int(t.total_seconds() * 1000) for t in (lateness, remember)]
-    found = s.groupBy("order_number").applyInPandasWithState(
-        _collect_order(*ms), "line string, late boolean", "closed boolean, last long, lines array<string>", "append", GroupStateTimeout.EventTimeTimeout)
-    return found.select(F.from_json("line", LINE_SCHEMA, _JSON).alias("line"), "late").select("line.*", "late")
-
-
-def rule_from_lines_writer(out_dir: str, seller_profiles: DataFrame, cfg: Config = DEFAULT_CONFIG,
-                           threshold_usd: float | None = None, min_cheap_items: int | None = None,
-                           high_risk_region: str | None = None):
-    """A ``foreachBatch`` function deciding each micro-batch of closed orders with the batch rule.
+    decided twice; exact repeats count once.  Lines of open orders wait in a
+    table of two partitions, which the batches overwrite in turn; a line without
+    an order keeps the stream's time there.  The numbers of closed orders are
+    looked up for ``remember`` longer than ``lateness``, and lines older than that are late.
 
     The buyer type needs the buyer's first order so far: a table with one row per
     buyer, and another only if an earlier order closes after a later one.  Late
     lines are written beside the decisions, so their number is exact however
-    long the stream runs.  All tables are written as ``batch_id`` partitions with
+    long the stream runs.  All tables are written as partitions of a batch with
     dynamic overwrite, so a batch replayed after a restart rewrites the same rows.
     """
     threshold = cfg.rule_threshold_usd if threshold_usd is None else threshold_usd
     profiles = seller_profiles.select("seller_id", "seller_type").dropDuplicates(["seller_id"])
+    time = F.col("fulfillment_create_date")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark: SparkSession = batch.sparkSession
 
-        def store(rows: DataFrame, name: str) -> None:
-            (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out_dir}/{name}"))
-
-        batch = batch.persist()
+        def store(rows: DataFrame, name: str, **partition: int) -> None:
+            (column, value), = (partition or {"batch_id": batch_id}).items()
+            (rows.withColumn(column, F.lit(value)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(f"{out_dir}/{name}"))
+
+        def earlier(name: str, schema: str) -> DataFrame | None:
+            found = read_if_exists(spark, f"{out_dir}/{name}", f"{schema}, batch_id int")
+            return None if found is None else found.where(F.col("batch_id") < batch_id)
+
+        waiting = read_if_exists(spark, f"{out_dir}/open_lines/turn={(batch_id + 1) % 2}", LINE_SCHEMA) if batch_id else None
+        waiting = _lines_without_order(spark, 0) if waiting is None else waiting
+        before = waiting.select(F.max(time)).first()[0]
+        arrived = batch.select(*_LINE_COLUMNS)
+        now = max((t for t in (before, arrived.select(F.max(time)).first()[0]) if t is not None), default=None)
+        arrived = arrived.where("order_number is not null")
+        if before is not None:
+            oldest = ts_lit(before - lateness - remember)
+            closed = earlier("closed_orders", "order_number long, last_line timestamp_ntz")
+            if closed is not None:
+                closed = closed.where(F.col("last_line") >= oldest).select("order_number", F.lit(True).alias("closed")).distinct()
+                arrived = arrived.join(closed, "order_number", "left")
+            else:
+                arrived = arrived.withColumn("closed", F.lit(False))
+            arrived = arrived.withColumn("late", F.coalesce("closed", F.lit(False)) | F.coalesce(time < oldest, F.lit(False)))
+            store(arrived.where("late").select(*_LINE_COLUMNS), "late_lines")
+            arrived = arrived.where("not late").select(*_LINE_COLUMNS)
+        lines = arrived.unionByName(waiting.where("order_number is not null")).repartition("order_number").distinct()
+        lines = lines.withColumn("last_line", F.max(time).over(Window.partitionBy("order_number"))).persist()
         try:
-            if batch.isEmpty():
+            is_open = F.coalesce(F.col("last_line") + F.lit(lateness) > ts_lit(now), F.lit(False)) if now else F.lit(False)
+            store(lines.where(is_open).drop("last_line").unionByName(_lines_without_order(spark, 1, now)), "open_lines", turn=batch_id % 2)
+            closing = lines.where(~is_open)
+            if closing.isEmpty():
                 return
-            store(batch.where("late").drop("late"), "late_lines")
-            lines = batch.where("not late").drop("late")
-            region = dominant_value(lines, ["order_number"], "shipping_sub_region_name", "shipping_region")
-            orders = rule.order_summary(lines, threshold).join(region, "order_number", "left")
+            region = dominant_value(closing, ["order_number"], "shipping_sub_region_name", "shipping_region")
+            orders = rule.order_summary(closing, threshold).join(region, "order_number", "left").persist()
             key = F.struct("order_ts", "order_number")
             first = orders.groupBy("buyer_id").agg(F.min(key).alias("first"))
-            known = read_if_exists(spark, f"{out_dir}/first_orders", f"{_ddl(first)}, batch_id int")
+            known = earlier("first_orders", _ddl(first))
             if known is not None:
-                known = known.where(F.col("batch_id") != batch_id).groupBy("buyer_id").agg(F.min("first").alias("known"))
-                first = first.join(known, "buyer_id", "left")
+                first = first.join(known.groupBy("buyer_id").agg(F.min("first").alias("known")), "buyer_id", "left")
             else:
                 first = first.withColumn("known", F.lit(None).cast(first.schema["first"].dataType))
             typed = orders.join(first, "buyer_id", "left").withColumn(
                 "buyer_type", F.when(key == F.least("first", "known"), F.lit(cfg.rule_new_buyer_label)).otherwise(F.lit(cfg.rule_repeat_buyer_label)))
             store(rule.apply_rule(typed.join(profiles, "seller_id", "left"), cfg, threshold_usd, min_cheap_items, high_risk_region), "decisions")
             store(first.where("known is null or first < known").select("buyer_id", "first"), "first_orders")
+            store(closing.select("order_number", "last_line").distinct(), "closed_orders")
+            orders.unpersist()
         finally:
-            batch.unpersist()
+            lines.unpersist()
 
     return write
 
