@@ -52,7 +52,11 @@ def login_ingest(stream: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def landing_writer(table_path: str):
-    """A ``foreachBatch`` function that appends the rows of a micro-batch which haven't landed yet."""
+    """A ``foreachBatch`` function that appends the rows of a micro-batch which haven't landed yet.
+
+    The rows of an hour are brought together first, so that each hour gets one
+    file and not one from every task; only a very large hour is split.
+    """
 
     def land(batch: DataFrame, batch_id: int) -> None:
         landed = read_if_exists(batch.sparkSession, table_path, batch.schema)
@@ -60,7 +64,7 @@ def landing_writer(table_path: str):
             # A batch touches few hours; as literals they leave all other partitions unread.
             hours = [row.ds for row in batch.select("ds").distinct().collect()]
             batch = batch.subtract(landed.where(F.col("ds").isin(hours)).select(batch.columns))
-        batch.distinct().write.mode("append").partitionBy("ds").parquet(table_path)
+        batch.distinct().hint("rebalance", "ds").write.mode("append").partitionBy("ds").parquet(table_path)
 
     return land
 
