@@ -12,6 +12,7 @@ from parcelwatch.config import DEFAULT_CONFIG, Config
 from parcelwatch.functions import money_avg
 from parcelwatch.operators import running_total
 from parcelwatch.plans.lines import current_lines, current_parcels
+from parcelwatch.session import fresh_dir
 
 
 def order_evidence(features: DataFrame, order_lines: DataFrame, parcels: DataFrame, cfg: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -49,8 +50,12 @@ def order_review_queue(evidence: DataFrame, labels: DataFrame) -> DataFrame:
 
     Boosted trees are trained on all labelled orders.  Without labels of both
     kinds there is nothing to learn, and all orders get the same probability.
+    The evidence is stored once, since training, scoring and ranking each read it.
     """
+    spark = evidence.sparkSession
     marked = evidence.join(labels.select("order_number", F.col("is_abusive").cast("double").alias("label")), "order_number", "left")
+    marked.write.parquet(at := fresh_dir(spark, "evidence"))
+    marked = spark.read.schema(marked.schema).parquet(at)
     known, open_ = marked.where("label is not null"), marked.where("label is null").drop("label")
     kinds = [row.label for row in known.select("label").distinct().collect()]
     if len(kinds) == 2:

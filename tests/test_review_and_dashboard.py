@@ -4,6 +4,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from parcelwatch import jobs
@@ -28,6 +29,20 @@ def test_abusive_orders_rank_before_genuine_ones(spark, data_root):
     assert same.select("abuse_probability").distinct().count() == 1
 
 
+def test_evidence_is_gathered_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def noted(number):
+        seen.add(1)
+        return float(number % 7)
+
+    numbers = spark.range(200).select(F.col("id").alias("order_number"), noted("id").alias("number"))
+    evidence = VectorAssembler(inputCols=["number"], outputCol="evidence").transform(numbers).select("order_number", "evidence")
+    labels = spark.range(0, 200, 2).select(F.col("id").alias("order_number"), (F.col("id") % 7 > 3).cast("int").alias("is_abusive"))
+    assert review.order_review_queue(evidence, labels).count() == 100 and seen.value == 200
+
+
 def test_refresh_publishes_all_datasets_or_none(spark, tmp_path):
     store, day = DatedStore(spark, str(tmp_path)), dt.date(2026, 3, 25)
     rows = lambda n: spark.range(n).select(F.lit(day).alias("day"), "id")
