@@ -142,8 +142,9 @@ def test_running_text_is_scored_as_defined(spark):
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
     got = {row.doc_id: row.score for row in ppm.score_documents(docs, docs["doc_id"] >= 4).collect()}
     assert got == pytest.approx({i: sum(slow_costs(seen, text)) for i, text in enumerate(run)}, rel=1e-5)
-    small = {row.doc_id: row.score for row in ppm.score_documents(docs, docs["doc_id"] >= 4, nodes=40).collect()}
-    assert small[0] < got[0] < 0 and all(np.isfinite(score) for score in small.values())
+    for nodes in (0, 40):  # strings that tasks don't hold cost the same
+        small = {row.doc_id: row.score for row in ppm.score_documents(docs, docs["doc_id"] >= 4, nodes=nodes).collect()}
+        assert small == pytest.approx(got, rel=1e-9) and got[0] < 0
 
 
 def test_shuffled_words_are_less_likely(spark):
